@@ -21,7 +21,11 @@ from eventsieve.settings import (
     MAX_LAG_MS,
 )
 
-OK = F.lit("ok")
+OK = "ok"
+
+
+def _ok() -> Column:
+    return F.lit(OK)
 
 
 def null_fields_reason() -> Column:
@@ -31,7 +35,7 @@ def null_fields_reason() -> Column:
         F.when(~F.coalesce(p.user_truthy, F.lit(False)), F.lit("check_null_fields:user_id is null/empty"))
         .when(p.event_type == "", F.lit("check_null_fields:event_type is null/empty"))
         .when(p.timestamp_ms.isNull(), F.lit("check_null_fields:timestamp_ms is null"))
-        .otherwise(OK)
+        .otherwise(_ok())
     )
 
 
@@ -40,20 +44,20 @@ def schema_reason() -> Column:
     kind = F.col("p.duration_kind")
     text = F.col("p.duration_json")
     return (
-        F.when(kind.isNull() | (kind == "NoneType"), OK)
+        F.when(kind.isNull() | (kind == "NoneType"), _ok())
         .when(~kind.isin("int", "bool"), F.concat(F.lit("check_schema:duration_ms must be int, got "), kind))
         .when(
             (kind == "int") & text.startswith("-"),
             F.concat(F.lit("check_schema:duration_ms must be >= 0, got "), text),
         )
-        .otherwise(OK)
+        .otherwise(_ok())
     )
 
 
 def event_type_reason(allowed: Sequence[str] = ALLOWED_EVENT_TYPES) -> Column:
     """Gate 3: event type outside the allowed set, compared exactly."""
     value = F.col("p.event_type")
-    return F.when(value.isin(*allowed), OK).otherwise(
+    return F.when(value.isin(*allowed), _ok()).otherwise(
         F.concat(F.lit("check_event_type:'"), value, F.lit("' not in allowed set"))
     )
 
@@ -61,7 +65,7 @@ def event_type_reason(allowed: Sequence[str] = ALLOWED_EVENT_TYPES) -> Column:
 def device_type_reason(allowed: Sequence[str] = ALLOWED_DEVICE_TYPES) -> Column:
     """Gate 4: device type outside the allowed set, compared exactly."""
     value = F.col("p.device_type")
-    return F.when(value.isin(*allowed), OK).otherwise(
+    return F.when(value.isin(*allowed), _ok()).otherwise(
         F.concat(F.lit("check_device_type:'"), value, F.lit("' not in allowed set"))
     )
 
@@ -79,7 +83,7 @@ def freshness_reason(max_lag_ms: int = MAX_LAG_MS, max_future_ms: int = MAX_FUTU
             lag < -max_future_ms,
             F.concat(F.lit("check_freshness:timestamp in future by "), (-lag).cast("string"), F.lit("ms")),
         )
-        .otherwise(OK)
+        .otherwise(_ok())
     )
 
 
@@ -100,7 +104,7 @@ def gate_chain(extra_gates: Sequence[tuple[str, Column]] = ()) -> Column:
     ``CASE`` evaluation stops at the first failing gate, like the chain.
     """
     gates = builtin_gates() + list(extra_gates)
-    verdict = F.struct(F.lit(True).alias("passed"), F.lit("all").alias("gate"), OK.alias("reason"))
+    verdict = F.struct(F.lit(True).alias("passed"), F.lit("all").alias("gate"), _ok().alias("reason"))
     for name, reason in reversed(gates):
         verdict = F.when(
             reason != "ok",
