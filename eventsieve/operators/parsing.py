@@ -6,11 +6,11 @@ here are projections of its result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventsieve.functions.columns import json_map_text, json_text
-from eventsieve.functions.payload import decode_payload, parse_payload
+from eventsieve.functions.payload import CODE_ABSENT, decode_payload, parse_payload
 from eventsieve.settings import (
     ALLOWED_DEVICE_TYPES,
     ALLOWED_EVENT_TYPES,
@@ -21,6 +21,20 @@ from eventsieve.settings import (
 LOG_KEY = ["partition", "offset"]
 
 
+def spread_for_parse(log: DataFrame) -> DataFrame:
+    """Round-robin the input over all cores when it arrives in fewer splits than cores.
+
+    The payload parse runs in Python, one batch stream per task; a large log
+    already has many splits and is left as it is.
+    """
+    if log.isStreaming:
+        return log
+    cores = log.sparkSession.sparkContext.defaultParallelism
+    if log.rdd.getNumPartitions() >= cores:
+        return log
+    return log.repartition(cores)
+
+
 def parse_log(log: DataFrame) -> DataFrame:
     """Log rows with ``text`` (decoded payload), ``now_ms`` (arrival clock) and ``p`` (parse).
 
@@ -28,7 +42,8 @@ def parse_log(log: DataFrame) -> DataFrame:
     is the clock the freshness gate and the event-time fallback use.
     """
     return (
-        log.withColumn("text", decode_payload(F.col("value")))
+        spread_for_parse(log)
+        .withColumn("text", decode_payload(F.col("value")))
         .withColumn("now_ms", F.unix_millis("log_time"))
         .withColumn("p", parse_payload(F.col("text")))
     )
@@ -69,20 +84,29 @@ def event_time(parsed: DataFrame) -> DataFrame:
     )
 
 
+def type_code(field: str) -> Column:
+    """The one-character JSON type code of a declared field (see ``payload.PARSED_TYPE``)."""
+    return F.substring(F.col("p.codes"), DECLARED_FIELDS.index(field) + 1, 1)
+
+
+def is_object() -> Column:
+    return F.col("p.codes").isNotNull()
+
+
 def group_key(parsed: DataFrame) -> DataFrame:
     """Window grouping key of every record, with placeholders for missing parts."""
-    has_type = F.coalesce(F.col("p.has_event_type"), F.lit(False))
+    has_type = F.coalesce(type_code("event_type") != CODE_ABSENT, F.lit(False))
     return parsed.select(
         "partition",
         "offset",
         F.when(has_type, F.col("p.raw_event_type")).otherwise(F.lit("unknown")).alias("key_event_type"),
-        F.when(has_type & F.col("p.has_country"), F.col("p.raw_country"))
+        F.when(has_type & (type_code("country_code") != CODE_ABSENT), F.col("p.raw_country"))
         .otherwise(F.lit("??"))
         .alias("key_country"),
     )
 
 
-def serialized_event(prefix: str = "p", **overrides) -> F.Column:
+def serialized_event(prefix: str = "p", **overrides) -> Column:
     """Compact JSON of an event in declared field order.
 
     Text fields are written as escaped JSON strings; ``user_id`` and
@@ -115,53 +139,43 @@ def contract_violations(parsed: DataFrame) -> DataFrame:
 
     Audits object payloads only; routing is unaffected.
     """
-    types = F.col("p.json_types")
-
-    def jtype(name):
-        return types.getItem(name)
 
     def present(name):
-        return F.map_contains_key(types, name)
+        return type_code(name) != CODE_ABSENT
 
-    checks = []
-    for name in REQUIRED_FIELDS:
-        checks.append(F.when(~present(name), F.lit(f"required:{name}")))
+    def integer(name):
+        return type_code(name).isin("i", "I")
+
+    checks = [F.when(~present(name), F.lit(f"required:{name}")) for name in REQUIRED_FIELDS]
     for name in ("event_id", "session_id", "event_type", "page_url", "country_code", "device_type"):
-        checks.append(F.when(present(name) & (jtype(name) != "string"), F.lit(f"type:{name}")))
-    checks.append(F.when(present("user_id") & ~jtype("user_id").isin("string", "null"), F.lit("type:user_id")))
-    checks.append(F.when(present("timestamp_ms") & (jtype("timestamp_ms") != "integer"), F.lit("type:timestamp_ms")))
-    checks.append(
-        F.when(present("duration_ms") & ~jtype("duration_ms").isin("integer", "null"), F.lit("type:duration_ms"))
-    )
-    checks.append(F.when(present("extra") & (jtype("extra") != "object"), F.lit("type:extra")))
-    checks.append(
+        checks.append(F.when(present(name) & (type_code(name) != "s"), F.lit(f"type:{name}")))
+    checks += [
+        F.when(present("user_id") & ~type_code("user_id").isin("s", "z"), F.lit("type:user_id")),
+        F.when(present("timestamp_ms") & ~integer("timestamp_ms"), F.lit("type:timestamp_ms")),
+        F.when(present("duration_ms") & ~integer("duration_ms") & (type_code("duration_ms") != "z"), F.lit("type:duration_ms")),
+        F.when(present("extra") & (type_code("extra") != "o"), F.lit("type:extra")),
         F.when(
-            (jtype("event_type") == "string") & ~F.col("p.raw_event_type").isin(*ALLOWED_EVENT_TYPES),
+            (type_code("event_type") == "s") & ~F.col("p.raw_event_type").isin(*ALLOWED_EVENT_TYPES),
             F.lit("enum:event_type"),
-        )
-    )
-    checks.append(
+        ),
         F.when(
-            (jtype("device_type") == "string") & ~F.col("p.raw_device").isin(*ALLOWED_DEVICE_TYPES),
+            (type_code("device_type") == "s") & ~F.col("p.raw_device").isin(*ALLOWED_DEVICE_TYPES),
             F.lit("enum:device_type"),
-        )
-    )
-    checks.append(
-        F.when((jtype("country_code") == "string") & (F.length(F.col("p.raw_country")) != 2), F.lit("length:country_code"))
-    )
-    for name in ("timestamp_ms", "duration_ms"):
-        checks.append(F.when(F.array_contains(F.col("p.negatives"), name), F.lit(f"minimum:{name}")))
-    return (
-        parsed.where(F.col("p.is_object"))
-        .select("partition", "offset", "log_time", F.explode(F.array_compact(F.array(*checks))).alias("violation"))
+        ),
+        F.when((type_code("country_code") == "s") & (F.length(F.col("p.raw_country")) != 2), F.lit("length:country_code")),
+        F.when(type_code("timestamp_ms") == "I", F.lit("minimum:timestamp_ms")),
+        F.when(type_code("duration_ms") == "I", F.lit("minimum:duration_ms")),
+    ]
+    return parsed.where(is_object()).select(
+        "partition", "offset", "log_time", F.explode(F.array_compact(F.array(*checks))).alias("violation")
     )
 
 
 def unknown_fields(parsed: DataFrame) -> DataFrame:
     """Top-level payload keys outside the declared schema, with counts and first/last sighting."""
     return (
-        parsed.where(F.col("p.is_object"))
-        .select(F.explode(F.array_distinct(F.col("p.unknown_keys"))).alias("field"), "log_time")
+        parsed.where(is_object() & F.col("p.unknown_keys").isNotNull())
+        .select(F.explode(F.col("p.unknown_keys")).alias("field"), "log_time")
         .groupBy("field")
         .agg(
             F.count(F.lit(1)).alias("records"),
