@@ -67,38 +67,69 @@ def parent_links(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def ancestry(snapshots: DataFrame, start: DataFrame) -> DataFrame:
-    """Snapshots on the chain of each start snapshot, with their depth (0 for the start).
+# Snapshot tables up to this many rows are broadcast in ancestry joins; the
+# snapshot log grows with commits, not with the data, and is counted first.
+BROADCAST_SNAPSHOTS = 2_000_000
+
+
+class Ancestry:
+    """Pointer-doubling levels of a snapshot table, built once and reused for any start.
 
-    ``start`` has one column ``snapshot_id``; only listed start ids are
-    walked. A cycle stops at the first repeated snapshot (the smallest depth
-    is kept).
+    ``levels[k]`` maps every snapshot to its 2^k-th ancestor (null past the
+    root). Levels are built until no pointer is left, one checkpoint each,
+    so a chain of n snapshots takes about log2(n) small jobs.
     """
-    links = _cut(parent_links(snapshots))
-    listed = snapshots.select(F.col("snapshot_id").alias("node"))
-    reached = _cut(
-        start.select(F.col("snapshot_id").alias("node")).join(listed, "node", "left_semi").select(
+
+    def __init__(self, snapshots: DataFrame):
+        self.snapshots = snapshots
+        self.size = snapshots.count()
+        self.small = self.size <= BROADCAST_SNAPSHOTS
+        links = _cut(parent_links(snapshots))
+        self.levels = [links]
+        for _ in range(max(1, self.size.bit_length())):
+            last = self.levels[-1]
+            if last.where(F.col("up").isNotNull()).limit(1).count() == 0:
+                break
+            ahead = self._side(last.select(F.col("node").alias("_n"), F.col("up").alias("_up")))
+            self.levels.append(
+                _cut(last.join(ahead, F.col("up") == F.col("_n"), "left").select("node", F.col("_up").alias("up")))
+            )
+
+    def _side(self, df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if self.small else df
+
+    def of(self, start: DataFrame) -> DataFrame:
+        """``(snapshot_id, depth)`` of every snapshot on each start's chain (start at depth 0).
+
+        A cycle stops at the first repeated snapshot: the smallest depth is kept.
+        """
+        listed = self.snapshots.select(F.col("snapshot_id").alias("node"))
+        reached = start.select(F.col("snapshot_id").alias("node")).join(listed, "node", "left_semi").select(
             "node", F.lit(0).cast("bigint").alias("depth")
         )
-    )
-    jump, step = links, 1
-    size = reached.count()
-    for _ in range(_MAX_ROUNDS):
-        moved = reached.join(jump, "node").where(F.col("up").isNotNull()).select(
-            F.col("up").alias("node"), (F.col("depth") + step).alias("depth")
-        )
-        reached = _cut(reached.unionByName(moved).groupBy("node").agg(F.min("depth").alias("depth")))
-        new_size = reached.count()
-        if new_size == size:
-            break
-        size = new_size
-        jump = _cut(
-            jump.alias("a")
-            .join(jump.alias("b"), F.col("a.up") == F.col("b.node"), "left")
-            .select(F.col("a.node").alias("node"), F.col("b.up").alias("up"))
-        )
-        step *= 2
-    return reached.select(F.col("node").alias("snapshot_id"), "depth")
+        # Level k moves every reached snapshot 2^k steps up; applying the
+        # levels from the largest down reaches every depth below 2^(k+1),
+        # each depth exactly once (its binary digits), so no round needs to
+        # deduplicate; a cycle shows one snapshot at several depths, and the
+        # smallest is kept at the end. Each round reads ``reached`` once.
+        for k in reversed(range(len(self.levels))):
+            jump = self._side(self.levels[k])
+            pairs = reached.join(jump, "node", "left").select(
+                F.explode(
+                    F.array(
+                        F.struct(F.col("node").alias("node"), F.col("depth").alias("depth")),
+                        F.struct(F.col("up").alias("node"), (F.col("depth") + (1 << k)).alias("depth")),
+                    )
+                ).alias("s")
+            )
+            reached = pairs.where(F.col("s.node").isNotNull()).select("s.node", "s.depth")
+        reached = reached.groupBy("node").agg(F.min("depth").alias("depth"))
+        return reached.select(F.col("node").alias("snapshot_id"), "depth")
+
+
+def ancestry(snapshots: DataFrame, start: DataFrame) -> DataFrame:
+    """Snapshots on the chain of each start snapshot, with their depth (0 for the start)."""
+    return Ancestry(snapshots).of(start)
 
 
 def chain_of_latest(snapshots: DataFrame) -> DataFrame:
@@ -179,8 +210,9 @@ def snapshot_row_delta(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
     two = _cut(two)
     latest = two.where("_rank = 1").select("snapshot_id")
     previous = two.where("_rank = 2").select("snapshot_id")
-    cur = row_count(table_as_of(rows, ancestry(snapshots, latest))).select(F.col("row_count").alias("current_rows"))
-    prev = row_count(table_as_of(rows, ancestry(snapshots, previous))).select(F.col("row_count").alias("previous_rows"))
+    chains = Ancestry(snapshots)
+    cur = row_count(table_as_of(rows, chains.of(latest))).select(F.col("row_count").alias("current_rows"))
+    prev = row_count(table_as_of(rows, chains.of(previous))).select(F.col("row_count").alias("previous_rows"))
     ids = two.groupBy().agg(
         F.max(F.when(F.col("_rank") == 1, F.col("snapshot_id"))).alias("latest_id"),
         F.max(F.when(F.col("_rank") == 2, F.col("snapshot_id"))).alias("previous_id"),
