@@ -319,10 +319,11 @@ def snapshot_record_reconciliation(rows: DataFrame, snapshots: DataFrame) -> Dat
         )
         .join(added.select(F.col("commit_id").alias("snapshot_id"), F.col("n").alias("actual_added")), "snapshot_id", "left")
         .join(totals, "snapshot_id", "left")
+        .withColumn("actual_added", F.coalesce("actual_added", F.lit(0)))
         .select(
             "snapshot_id",
             "recorded_added",
-            F.coalesce("actual_added", F.lit(0)).alias("actual_added"),
+            "actual_added",
             "recorded_total",
             "actual_total",
             (F.col("recorded_added") == F.col("actual_added")).alias("added_ok"),

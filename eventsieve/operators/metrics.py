@@ -34,7 +34,8 @@ def counter_increases(samples: DataFrame, metric: str, window_s: int) -> DataFra
     Each increase belongs to the window of its later sample.
     """
     s = keyed(samples.where((F.col("metric") == metric) & ~F.isnan("value")))
-    order = Window.partitionBy("_series").orderBy("ts")
+    # Samples scraped at the same instant are taken in value order.
+    order = Window.partitionBy("_series").orderBy("ts", "value")
     prev = F.lag("value").over(order)
     return (
         s.select("labels", "_series", "ts", "value", prev.alias("_prev"))
@@ -111,8 +112,9 @@ def counter_resets(samples: DataFrame) -> DataFrame:
     order = Window.partitionBy("metric", "_series").orderBy("ts")
     is_counter = F.col("metric").endswith("_total") | (F.col("metric") == "log_end_offset")
     gap_s = (F.unix_micros("ts") - F.unix_micros(F.lag("ts").over(order))) / 1_000_000.0
+    valid_order = Window.partitionBy("metric", "_series").orderBy("ts", "value")
     valid = s.where(~F.isnan("value")).select(
-        "metric", "_series", (F.col("value") < F.lag("value").over(order)).alias("_drop")
+        "metric", "_series", (F.col("value") < F.lag("value").over(valid_order)).alias("_drop")
     )
     resets = valid.groupBy("metric", "_series").agg(F.count_if("_drop").alias("_resets"))
     missed = s.select("metric", "_series", "labels", "ts", "value", gap_s.alias("_gap")).groupBy("metric", "_series").agg(
