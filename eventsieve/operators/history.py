@@ -146,6 +146,13 @@ def current_table(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
     return table_as_of(rows, chain_of_latest(snapshots)).select(*TABLE_COLUMNS)
 
 
+def current_table_with(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The current table keeping any columns added to the table over time."""
+    return table_as_of(rows, chain_of_latest(snapshots)).select(
+        *TABLE_COLUMNS, *[c for c in rows.columns if c not in TABLE_COLUMNS]
+    )
+
+
 def time_travel(rows: DataFrame, snapshots: DataFrame, snapshot_id: int) -> DataFrame:
     """The table as of ``snapshot_id``; an unlisted id gives no rows."""
     start = snapshots.sparkSession.createDataFrame([(snapshot_id,)], "snapshot_id bigint")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from eventsieve.functions.columns import utc_wall_time, window_start_ms
 from eventsieve.operators.sequence import prefix_max_before
+from eventsieve.operators.windows import user_key
 from eventsieve.settings import WATERMARK_DELAY_MS, WINDOW_MS
 
 ARRIVAL_ORDER = ["log_time", "partition", "offset"]
@@ -38,7 +39,8 @@ def watermarks(parsed: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> DataFra
 def late_events(routed: DataFrame, size_ms: int = WINDOW_MS, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
     """Accepted records with their window end and arrival watermark; late when the window had closed.
 
-    Every record feeds the watermark; only accepted ones are reported.
+    Every record feeds the watermark; only accepted ones are reported. The
+    event's key and user identity ride along for per-window summaries.
     """
     times = _arrival_times(routed).select(
         "partition",
@@ -48,6 +50,9 @@ def late_events(routed: DataFrame, size_ms: int = WINDOW_MS, delay_ms: int = WAT
         F.col("v.passed").alias("_passed"),
         F.col("p.event_id").alias("event_id"),
         (window_start_ms(F.col("p.timestamp_ms"), size_ms) + size_ms).alias("we_ms"),
+        F.col("p.event_type").alias("event_type"),
+        F.col("p.country_code").alias("country_code"),
+        user_key().alias("user"),
     )
     scanned = prefix_max_before(times, "event_time_ms", ARRIVAL_ORDER).where(F.col("_passed"))
     mark = F.col("max_before") - delay_ms
@@ -59,4 +64,7 @@ def late_events(routed: DataFrame, size_ms: int = WINDOW_MS, delay_ms: int = WAT
         mark.alias("watermark_ms"),
         F.coalesce(F.col("we_ms") <= mark, F.lit(False)).alias("is_late"),
         "log_time",
+        "event_type",
+        "country_code",
+        "user",
     )

@@ -116,7 +116,7 @@ def window_aggregate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def late_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted events whose window had closed when they arrived."""
-    return watermark.late_events(_routed(spark, base_dir)).drop("log_time")
+    return watermark.late_events(_routed(spark, base_dir)).drop("log_time", "event_type", "country_code", "user")
 
 
 def late_rate_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -90,3 +90,4 @@ def streaming_gate_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     out = _outputs(spark, "stream-gate-totals")
     pipeline.start_gate_totals(_source(spark, base_dir), out).awaitTermination()
     return pipeline.read_gate_totals(spark, out)
+

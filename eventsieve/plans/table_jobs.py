@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from eventsieve import session
 from eventsieve.operators import history
 from eventsieve.operators.routing import route
+from eventsieve.operators.watermark import late_events
 from eventsieve.operators.windows import aggregate_windows, windowed_events
 from eventsieve.sources import aggregate_table
 from eventsieve.sources.tables import page_log, table_snapshots, window_counts
@@ -184,3 +185,39 @@ def table_maintenance_nightly(spark: SparkSession, base_dir: str, now_ms: int |
         "rows_before bigint, rows_after bigint, files_before bigint, files_after bigint",
     )
     return head.crossJoin(expire).crossJoin(check)
+
+
+
+def table_schema_evolution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Add a nullable ``late_events`` column to the aggregate table without rewriting it.
+
+    A copy of the table gets one new commit: the log's window rows with the
+    count of accepted events that arrived after their window had closed.
+    Older files have no such column and read it as null, so every earlier
+    snapshot reads as before. Returns the current table with the new column.
+    """
+    table = _fresh_copy(spark, base_dir, "schema-evolution")
+    flagged = late_events(route(page_log(spark, base_dir)))
+    windows = (
+        flagged.groupBy("window_end", "event_type", "country_code")
+        .agg(
+            F.count(F.lit(1)).alias("event_count"),
+            F.count_distinct("user").alias("unique_users"),
+            F.count_if("is_late").alias("late_events"),
+        )
+        .select(
+            (F.col("window_end") - F.expr("INTERVAL 5 MINUTES")).alias("window_start"),
+            "window_end",
+            "event_type",
+            "country_code",
+            "event_count",
+            "unique_users",
+            F.current_timestamp().alias("processed_at"),
+            F.to_date(F.col("window_end") - F.expr("INTERVAL 5 MINUTES")).alias("event_date"),
+            "late_events",
+            F.lit(0).alias("batch"),
+        )
+    )
+    now_ms = (_latest_ms(table.snapshots()) or 0) + 1
+    aggregate_table.commit_batches(table, windows, run_key="late-events-column", now_ms=now_ms, extra_columns=True)
+    return history.current_table_with(table.evolved_rows(), table.snapshots())

@@ -34,7 +34,7 @@ from eventsieve.functions.columns import iso_utc, utc_wall_time, window_start_ms
 from eventsieve.operators.routing import dead_letter, gate_metrics, raw_event_rows, route
 from eventsieve.operators.windows import user_key
 from eventsieve.settings import WATERMARK_DELAY_MS, WINDOW_MS
-from eventsieve.sources.aggregate_table import AggregateTable
+from eventsieve.sources.aggregate_table import AggregateTable, path_exists
 from eventsieve.sources.tables import PAGE_LOG_SCHEMA
 
 # Batch number of the commit that closes the remaining windows at end of input.
@@ -302,3 +302,78 @@ def close_open_windows(
         "unique_users",
     )
     commit_window_batch(table, rows, END_OF_INPUT_BATCH, run_key)
+
+
+_MARKS_SCHEMA = "max_ts bigint, batch_id int"
+_DROPS_SCHEMA = "ws_ms bigint, event_type string, country_code string, dropped bigint, batch_id int"
+
+
+def start_late_drops(
+    log: DataFrame,
+    out: StreamOutputs,
+    delay_ms: int = WATERMARK_DELAY_MS,
+    size_ms: int = WINDOW_MS,
+    available_now: bool = True,
+    interval: str = "60 seconds",
+) -> StreamingQuery:
+    """Count, per window and key, the accepted events a windowed stream drops as late.
+
+    Each trigger judges its rows against the watermark in force for it: the
+    highest accepted event time of all earlier triggers minus the delay, as
+    Spark's own windowed query does. Every trigger writes its drop counts and
+    its highest event time under its batch id, so a retried trigger replaces
+    its own output.
+    """
+    spark = log.sparkSession
+    marks_path = f"{out.root}/late_drops_marks"
+    drops_path = f"{out.root}/late_drops"
+    events = route(log).where(F.col("v.passed")).select(
+        window_start_ms(F.col("p.timestamp_ms"), size_ms).alias("ws_ms"),
+        F.col("p.timestamp_ms").alias("ts"),
+        F.col("p.event_type").alias("event_type"),
+        F.col("p.country_code").alias("country_code"),
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        earlier = None
+        if path_exists(spark, marks_path):
+            earlier = (
+                spark.read.schema(_MARKS_SCHEMA).parquet(marks_path).where(F.col("batch_id") < batch_id).agg(F.max("max_ts")).first()[0]
+            )
+        mark = None if earlier is None else int(earlier) - delay_ms
+        dropped = batch.where(F.lit(mark).isNotNull() & (F.col("ws_ms") + size_ms <= F.lit(mark)))
+        counts = dropped.groupBy("ws_ms", "event_type", "country_code").agg(F.count(F.lit(1)).alias("dropped"))
+        counts.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("batch_id").parquet(drops_path)
+        batch.agg(F.max("ts").alias("max_ts")).withColumn("batch_id", F.lit(batch_id)).write.mode(
+            "overwrite"
+        ).option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(marks_path)
+        batch.unpersist()
+
+    writer = events.writeStream.foreachBatch(write).option("checkpointLocation", out.checkpoint("late_drops"))
+    return _trigger(writer, available_now, interval).start()
+
+
+def read_late_drops(spark: SparkSession, out: StreamOutputs, size_ms: int = WINDOW_MS) -> DataFrame:
+    """Dropped events per window and key, summed over triggers."""
+    path = f"{out.root}/late_drops"
+    if not path_exists(spark, path):
+        return spark.createDataFrame(
+            [],
+            "window_start timestamp_ntz, window_end timestamp_ntz, event_type string, country_code string, "
+            "dropped_events bigint",
+        )
+    return (
+        spark.read.schema(_DROPS_SCHEMA).parquet(path)
+        .groupBy("ws_ms", "event_type", "country_code")
+        .agg(F.sum("dropped").alias("dropped_events"))
+        .select(
+            utc_wall_time(F.col("ws_ms")).alias("window_start"),
+            utc_wall_time(F.col("ws_ms") + size_ms).alias("window_end"),
+            "event_type",
+            "country_code",
+            "dropped_events",
+        )
+    )
