@@ -73,10 +73,12 @@ def window_aggregate(routed: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
 def first_delivery_only(events: DataFrame) -> DataFrame:
     """Keep, per event_id, only the earliest delivery by (log_time, partition, offset).
 
-    A hot event id is bounded by its redeliveries, so a per-id window is safe.
+    An aggregation, not a window: each task keeps one candidate per id before
+    the shuffle, so an id delivered very many times costs no more than once.
     """
-    order = Window.partitionBy("event_id").orderBy("log_time", "partition", "offset")
-    return events.withColumn("_n", F.row_number().over(order)).where(F.col("_n") == 1).drop("_n")
+    cols = [c for c in events.columns if c != "event_id"]
+    first = F.min_by(F.struct(*cols), F.struct("log_time", "partition", "offset"))
+    return events.groupBy("event_id").agg(first.alias("_first")).select("event_id", "_first.*")
 
 
 def dedup_window_aggregate(routed: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:

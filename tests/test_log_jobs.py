@@ -168,3 +168,74 @@ def test_contract_violations_are_listed_once(spark, case):
     assert len(keys) == len(set(keys))
     kinds = {r.violation.split(":")[0] for r in rows}
     assert kinds <= {"required", "type", "enum", "length", "minimum"}
+
+
+def test_event_time_and_group_key(spark, case):
+    folder, routed = case
+    times = {(r.partition, r.offset): (r.event_time_ms, r.from_payload) for r in log_jobs.event_time(spark, folder).collect()}
+    keys = {(r.partition, r.offset): (r.key_event_type, r.key_country) for r in log_jobs.group_key(spark, folder).collect()}
+    for r in routed:
+        k = (r["partition"], r["offset"])
+        obj = r["ev"]["obj"]
+        ts = model.to_int64(obj["timestamp_ms"]) if obj is not None and "timestamp_ms" in obj else None
+        assert times[k] == ((ts, True) if ts is not None else (r["now_ms"], False))
+        if obj is None or "event_type" not in obj:
+            assert keys[k] == ("unknown", "??")
+        else:
+            def as_text(v):
+                return None if v is None else (v if isinstance(v, str) else model.dumps(v))
+
+            country = as_text(obj["country_code"]) if "country_code" in obj else "??"
+            assert keys[k] == (as_text(obj["event_type"]), country)
+
+
+def test_unknown_fields(spark, case):
+    folder, routed = case
+    expected: dict = {}
+    for r in routed:
+        obj = r["ev"]["obj"]
+        if obj is None:
+            continue
+        for key in obj:
+            if key not in model.TEXT + ["user_id", "timestamp_ms", "duration_ms", "extra"]:
+                expected[key] = expected.get(key, 0) + 1
+    got = {r.field: r.records for r in log_jobs.unknown_field_report(spark, folder).collect()}
+    assert got == expected
+
+
+def test_top_users_and_delay_histogram(spark, case):
+    folder, routed = case
+    accepted = [r for r in routed if r["passed"]]
+    counts: dict = {}
+    for r in accepted:
+        if isinstance(r["ev"]["user"], str):
+            counts[r["ev"]["user"]] = counts.get(r["ev"]["user"], 0) + 1
+    ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0].encode()))[:10]
+    got = [(r.rank, r.user_id, r.events) for r in log_jobs.top_users_by_events(spark, folder).orderBy("rank").collect()]
+    assert got == [(i + 1, u, n) for i, (u, n) in enumerate(ranked)]
+
+    bounds = [("1-24h", 3_600_000), ("10-60min", 600_000), ("1-10min", 60_000), ("10-60s", 10_000), ("1-10s", 1_000), ("0-1s", 0)]
+    hist = {label: 0 for label, _ in bounds}
+    hist["future"] = 0
+    for r in accepted:
+        delay = r["now_ms"] - r["ev"]["timestamp_ms"]
+        hist[next((label for label, low in bounds if delay >= low), "future")] += 1
+    assert {r.bucket: r.events for r in log_jobs.arrival_lag_histogram(spark, folder).collect()} == hist
+
+
+def test_duration_quantiles_within_error(spark, case):
+    folder, routed = case
+    per_type: dict = {}
+    for r in routed:
+        d = r["ev"].get("duration") if r["passed"] else None
+        if r["passed"] and type(d) is int:
+            per_type.setdefault(r["ev"]["event_type"], []).append(d)
+    rows = {r.event_type: r for r in log_jobs.duration_quantiles(spark, folder).collect()}
+    assert set(rows) == set(per_type)
+    for event_type, values in per_type.items():
+        row = rows[event_type]
+        n = len(values)
+        assert row.n == n
+        for q, v in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
+            assert sum(x < v for x in values) <= (q + 0.01) * n
+            assert sum(x <= v for x in values) >= (q - 0.01) * n
