@@ -15,7 +15,6 @@ from eventsieve.functions.payload import decode_payload
 from eventsieve.operators.history import current_table
 from eventsieve.sources.aggregate_table import AggregateTable
 from eventsieve.sources.sinks import RAW_EVENT_COLUMNS
-from eventsieve.sources.tables import page_log
 from eventsieve.streaming import pipeline
 
 PAGE_LOG_FILE = "page_log.parquet"
@@ -59,15 +58,20 @@ def session_start(spark: SparkSession):
 
 
 def stream_quality_aggregation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run the streaming job over the whole log; the aggregate table it leaves behind."""
+    """Run the streaming job over the whole log; the aggregate table it leaves behind.
+
+    Routing (the only parse) writes the routed table; dead letters and
+    window counts stream from it, and the end of input closes open windows.
+    """
     out = _outputs(spark, "stream-aggregation")
-    log = _source(spark, base_dir)
-    letters = pipeline.start_dead_letters(log, out)
-    windows = pipeline.start_window_counts(log, out)
+    pipeline.start_routing(_source(spark, base_dir), out).awaitTermination()
+    routed = pipeline.routed_stream(spark, out)
+    letters = pipeline.start_dead_letters_from_routed(routed, out)
+    windows = pipeline.start_window_counts(routed, out, from_routed=True)
     letters.awaitTermination()
     windows.awaitTermination()
     table = AggregateTable(spark, out.table)
-    pipeline.close_open_windows(table, page_log(spark, base_dir))
+    pipeline.close_open_windows(table, pipeline.accepted_from_routed(spark, out))
     return current_table(table.rows(), table.snapshots()).drop("commit_id")
 
 

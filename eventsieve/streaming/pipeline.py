@@ -97,10 +97,38 @@ class StreamOutputs:
     def table(self) -> str:
         return f"{self.root}/aggregate_table"
 
+    @property
+    def routed(self) -> str:
+        return f"{self.root}/routed"
+
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/checkpoints/{name}"
 
 
+ROUTED_SCHEMA = (
+    "partition int, offset bigint, log_time timestamp, passed boolean, reason string, text string, "
+    "event_time timestamp, event_type string, country_code string, user string"
+)
+
+
+def routed_records(log: DataFrame) -> DataFrame:
+    """Each record's verdict, with the payload text of rejects and the window fields of accepted events."""
+    routed = route(log)
+    passed = F.col("v.passed")
+    return routed.select(
+        "partition",
+        "offset",
+        "log_time",
+        passed.alias("passed"),
+        F.col("v.reason").alias("reason"),
+        F.when(~passed, F.col("text")).alias("text"),
+        F.when(passed, F.timestamp_millis(F.col("p.timestamp_ms"))).alias("event_time"),
+        F.when(passed, F.col("p.event_type")).alias("event_type"),
+        F.when(passed, F.col("p.country_code")).alias("country_code"),
+        F.when(passed, user_key()).alias("user"),
+    )
+
+
 def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
@@ -119,6 +147,44 @@ def start_dead_letters(log: DataFrame, out: StreamOutputs, available_now: bool =
     return _trigger(writer, available_now, interval).start()
 
 
+def start_routing(log: DataFrame, out: StreamOutputs, available_now: bool = True, interval: str = "60 seconds") -> StreamingQuery:
+    """Parse and gate every record once, into the routed table (file sink, exactly once).
+
+    The dead-letter and window queries read the routed table as streams, so
+    the Python parse runs once per record for the whole pipeline.
+    """
+    writer = (
+        routed_records(log)
+        .writeStream.format("parquet")
+        .option("path", out.routed)
+        .option("checkpointLocation", out.checkpoint("routing"))
+    )
+    return _trigger(writer, available_now, interval).start()
+
+
+def routed_stream(spark: SparkSession, out: StreamOutputs, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The routed table as a stream (only files the routing query has committed)."""
+    reader = spark.readStream.schema(ROUTED_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(out.routed)
+
+
+def start_dead_letters_from_routed(
+    routed: DataFrame, out: StreamOutputs, available_now: bool = True, interval: str = "60 seconds"
+) -> StreamingQuery:
+    """Dead letters from the routed stream, one JSON string per rejected record (file sink)."""
+    letters = routed.where(~F.col("passed")).select(
+        "partition",
+        "offset",
+        dead_letter(F.col("text"), F.col("reason"), iso_utc(F.current_timestamp())).alias("value"),
+    )
+    writer = letters.writeStream.format("parquet").option("path", out.dead_letters).option(
+        "checkpointLocation", out.checkpoint("dead_letters")
+    )
+    return _trigger(writer, available_now, interval).start()
+
+
 def start_raw_landing(log: DataFrame, out: StreamOutputs, available_now: bool = True, interval: str = "60 seconds") -> StreamingQuery:
     """Accepted events into the raw table, partitioned by ingestion day and type (file sink)."""
     rows = raw_event_rows(route(log))
@@ -172,7 +238,12 @@ def accepted_event_times(log: DataFrame) -> DataFrame:
 
 def window_counts_stream(log: DataFrame, delay_ms: int = WATERMARK_DELAY_MS, size_ms: int = WINDOW_MS) -> DataFrame:
     """Closed window rows of the stream (append mode), two-stage exact distinct users."""
-    events = accepted_event_times(log).withWatermark("event_time", f"{delay_ms // 1000} seconds")
+    return window_counts_of(accepted_event_times(log), delay_ms, size_ms)
+
+
+def window_counts_of(accepted: DataFrame, delay_ms: int = WATERMARK_DELAY_MS, size_ms: int = WINDOW_MS) -> DataFrame:
+    """Closed window rows over a stream of accepted (event_time, event_type, country_code, user)."""
+    events = accepted.withWatermark("event_time", f"{delay_ms // 1000} seconds")
     window = F.window("event_time", f"{size_ms // 1000} seconds")
     per_user = events.groupBy(window.alias("w"), "event_type", "country_code", "user").agg(
         F.count(F.lit(1)).alias("n")
@@ -256,14 +327,24 @@ def start_window_counts(
     run_key: str = "windows",
     available_now: bool = True,
     interval: str = "60 seconds",
+    from_routed: bool = False,
 ) -> StreamingQuery:
-    """Append closed windows to the aggregate table, one commit per trigger."""
+    """Append closed windows to the aggregate table, one commit per trigger.
+
+    ``log`` is the raw log stream, or with ``from_routed`` the routed stream.
+    """
     table = AggregateTable(log.sparkSession, out.table)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         commit_window_batch(table, batch, batch_id, run_key)
 
-    writer = window_counts_stream(log).writeStream.outputMode("append").foreachBatch(write).option(
+    if from_routed:
+        rows = window_counts_of(
+            log.where(F.col("passed")).select("event_time", "event_type", "country_code", "user")
+        )
+    else:
+        rows = window_counts_stream(log)
+    writer = rows.writeStream.outputMode("append").foreachBatch(write).option(
         "checkpointLocation", out.checkpoint("window_counts")
     )
     return _trigger(writer, available_now, interval).start()
@@ -271,26 +352,24 @@ def start_window_counts(
 
 def close_open_windows(
     table: AggregateTable,
-    complete_log: DataFrame,
+    accepted: DataFrame,
     run_key: str = "windows",
     delay_ms: int = WATERMARK_DELAY_MS,
     size_ms: int = WINDOW_MS,
 ) -> None:
     """End of input: append, as one final commit, the windows the watermark never closed.
 
-    The stream's final watermark is the highest accepted event time minus
-    the delay; windows ending after it were never emitted, and none of their
-    rows can have been dropped as late, so they are counted from the input.
+    ``accepted`` holds every accepted event (event_time, event_type,
+    country_code, user), for example the routed table read in batch. The
+    stream's final watermark is the highest accepted event time minus the
+    delay; windows ending after it were never emitted, and none of their rows
+    can have been dropped as late, so they are counted from the input.
     """
-    events = route(complete_log).where(F.col("v.passed")).select(
-        window_start_ms(F.col("p.timestamp_ms"), size_ms).alias("ws_ms"),
-        F.col("p.timestamp_ms").alias("ts"),
-        F.col("p.event_type").alias("event_type"),
-        F.col("p.country_code").alias("country_code"),
-        user_key().alias("user"),
-    )
+    events = accepted.select(
+        F.unix_millis("event_time").alias("ts"), "event_type", "country_code", "user"
+    ).withColumn("ws_ms", window_start_ms(F.col("ts"), size_ms))
     final_mark = events.agg((F.max("ts") - delay_ms).alias("_mark"))
-    still_open = events.crossJoin(final_mark).where(F.col("ws_ms") + size_ms > F.col("_mark"))
+    still_open = events.join(final_mark, F.col("ws_ms") + size_ms > F.col("_mark"))
     rows = still_open.groupBy("ws_ms", "event_type", "country_code").agg(
         F.count(F.lit(1)).alias("event_count"), F.count_distinct("user").alias("unique_users")
     ).select(
@@ -304,6 +383,21 @@ def close_open_windows(
     commit_window_batch(table, rows, END_OF_INPUT_BATCH, run_key)
 
 
+def accepted_from_log(log: DataFrame) -> DataFrame:
+    """Accepted events of a finished log, in the shape ``close_open_windows`` takes."""
+    return routed_records(log).where(F.col("passed")).select("event_time", "event_type", "country_code", "user")
+
+
+def accepted_from_routed(spark: SparkSession, out: StreamOutputs) -> DataFrame:
+    """Accepted events of the routed table, read in batch through its commit log."""
+    return (
+        spark.read.schema(ROUTED_SCHEMA)
+        .parquet(out.routed)
+        .where(F.col("passed"))
+        .select("event_time", "event_type", "country_code", "user")
+    )
+
+
 _MARKS_SCHEMA = "max_ts bigint, batch_id int"
 _DROPS_SCHEMA = "ws_ms bigint, event_type string, country_code string, dropped bigint, batch_id int"
 
