@@ -22,7 +22,7 @@ PAGE_LOG_FILE = "page_log.parquet"
 
 def _source(spark: SparkSession, base_dir: str) -> DataFrame:
     session.prepare(spark)
-    return pipeline.log_stream(spark, base_dir, PAGE_LOG_FILE)
+    return pipeline.log_stream(spark, base_dir, PAGE_LOG_FILE, spread=True)
 
 
 def _outputs(spark: SparkSession, name: str) -> pipeline.StreamOutputs:

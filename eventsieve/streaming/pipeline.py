@@ -42,15 +42,24 @@ END_OF_INPUT_BATCH = 1 << 40
 
 
 def log_stream(
-    spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    folder: str,
+    file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+    spread: bool = False,
 ) -> DataFrame:
-    """The input log as a stream of files landing in ``folder`` (Kafka's column names)."""
+    """The input log as a stream of files landing in ``folder`` (Kafka's column names).
+
+    ``spread`` round-robins each trigger's records over all cores before the
+    parse, for feeds that land few large files per trigger.
+    """
     reader = spark.readStream.schema(PAGE_LOG_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    stream = reader.parquet(folder)
+    return stream.repartition(spark.sparkContext.defaultParallelism) if spread else stream
 
 
 def kafka_log_stream(spark: SparkSession, bootstrap_servers: str, topic: str, starting_offsets: str = "latest") -> DataFrame:
