@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from eventsieve.session import shared_dir
+from eventsieve.session import cut_lineage
 from eventsieve.settings import MAX_SNAPSHOT_AGE_HOURS, MAX_TABLE_ROWS, WINDOW_MS
 
 TABLE_COLUMNS = [
@@ -35,11 +35,7 @@ _MAX_ROUNDS = 64
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and drop its lineage."""
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(shared_dir(df.sparkSession))
-    return df.checkpoint(eager=True)
+    return cut_lineage(df)
 
 
 def newest_first() -> list[Column]:

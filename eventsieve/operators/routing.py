@@ -9,6 +9,7 @@ from eventsieve.functions.columns import iso_utc, json_text
 from eventsieve.operators.gates import route_verdict
 from eventsieve.operators.parsing import parse_log, serialized_event
 from eventsieve.operators.sequence import number_in_group
+from eventsieve.session import cut_lineage
 from eventsieve.settings import DLQ_TOPIC
 
 
@@ -73,7 +74,7 @@ def dlq_log(routed: DataFrame) -> DataFrame:
         "log_time",
         dead_letter(F.col("text"), F.col("v.reason"), iso_utc(F.col("log_time"))).alias("value"),
     )
-    numbered = number_in_group(letters, "partition", "offset")
+    numbered = number_in_group(cut_lineage(letters), "partition", "offset")
     return numbered.select(
         F.lit(DLQ_TOPIC).alias("topic"),
         "partition",

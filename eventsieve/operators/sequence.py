@@ -25,8 +25,11 @@ def number_in_group(df: DataFrame, group: str, order: str, block: int = DEFAULT_
     count of the group's earlier blocks.
     """
     blocked = df.withColumn("_block", F.floor(F.col(order) / block))
+    within = blocked.withColumn("_pos", F.row_number().over(Window.partitionBy(group, "_block").orderBy(order)) - 1)
+    # Block sizes come from the numbered rows, so both sides of the join read
+    # the same shuffle and the input is computed once.
     starts = (
-        blocked.groupBy(group, "_block")
+        within.groupBy(group, "_block")
         .agg(F.count(F.lit(1)).alias("_n"))
         .select(
             group,
@@ -36,7 +39,6 @@ def number_in_group(df: DataFrame, group: str, order: str, block: int = DEFAULT_
             .alias("_start"),
         )
     )
-    within = blocked.withColumn("_pos", F.row_number().over(Window.partitionBy(group, "_block").orderBy(order)) - 1)
     return (
         within.join(starts, [group, "_block"])
         .withColumn("rank0", (F.coalesce(F.col("_start"), F.lit(0)) + F.col("_pos")).cast("bigint"))
@@ -62,7 +64,7 @@ def previous_in_group(
     with_lag = blocked.withColumn("_first", F.row_number().over(w) == 1)
     for c in columns:
         with_lag = with_lag.withColumn(f"prev_{c}", F.lag(c).over(w))
-    last_rows = blocked.groupBy(*group, "_block").agg(
+    last_rows = with_lag.groupBy(*group, "_block").agg(
         F.max_by(F.struct(*columns), F.col(order)).alias("_last")
     )
     carried = last_rows.select(
@@ -105,8 +107,14 @@ def prefix_max_before(df: DataFrame, value: str, order: Sequence[str], ranges: i
     order = list(order)
     n = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.withColumn("_range", range_of(df, order[0], n))
+    inside = ranged.withColumn(
+        "_inside_max",
+        F.max(value).over(Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)),
+    )
+    # Range maxima come from the scanned rows, so both sides of the join read
+    # the same shuffle and the input is computed once.
     earlier = (
-        ranged.groupBy("_range")
+        inside.groupBy("_range")
         .agg(F.max(value).alias("_range_max"))
         .select(
             "_range",
@@ -115,10 +123,6 @@ def prefix_max_before(df: DataFrame, value: str, order: Sequence[str], ranges: i
             .alias("_earlier_max"),
         )
     )
-    inside = ranged.withColumn(
-        "_inside_max",
-        F.max(value).over(Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)),
-    )
     return (
         inside.join(earlier, "_range", "left")
         .withColumn("max_before", F.greatest("_inside_max", "_earlier_max"))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from eventsieve.functions.columns import utc_wall_time, window_start_ms
 from eventsieve.operators.sequence import prefix_max_before
+from eventsieve.session import cut_lineage
 from eventsieve.operators.windows import user_key
 from eventsieve.settings import WATERMARK_DELAY_MS, WINDOW_MS
 
@@ -31,7 +32,7 @@ def _arrival_times(parsed: DataFrame) -> DataFrame:
 
 def watermarks(parsed: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
     """``watermark_ms`` of every record (null for the first), from all records' event times."""
-    times = _arrival_times(parsed).select("partition", "offset", "log_time", "event_time_ms")
+    times = cut_lineage(_arrival_times(parsed).select("partition", "offset", "log_time", "event_time_ms"))
     scanned = prefix_max_before(times, "event_time_ms", ARRIVAL_ORDER)
     return scanned.select("partition", "offset", "log_time", (F.col("max_before") - delay_ms).alias("watermark_ms"))
 
@@ -54,7 +55,9 @@ def late_events(routed: DataFrame, size_ms: int = WINDOW_MS, delay_ms: int = WAT
         F.col("p.country_code").alias("country_code"),
         user_key().alias("user"),
     )
-    scanned = prefix_max_before(times, "event_time_ms", ARRIVAL_ORDER).where(F.col("_passed"))
+    # The parse feeds several branches of the scan; materialize its narrow
+    # projection once so it runs once.
+    scanned = prefix_max_before(cut_lineage(times), "event_time_ms", ARRIVAL_ORDER).where(F.col("_passed"))
     mark = F.col("max_before") - delay_ms
     return scanned.select(
         "partition",

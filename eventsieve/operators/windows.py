@@ -118,14 +118,15 @@ def approx_daily_users(routed: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def top_users(routed: DataFrame, k: int = 10) -> DataFrame:
     """The k users with most accepted events (string users, compared exactly), with their share."""
-    acc = accepted(routed)
-    total = acc.agg(F.count(F.lit(1)).alias("_total"))
+    # One aggregation feeds both the ranking and the total (other users
+    # grouped under null), so the input is read and parsed once.
     per_user = (
-        acc.where(F.col("p.user_kind") == "str")
-        .groupBy(F.col("p.user_text").alias("user_id"))
+        accepted(routed)
+        .groupBy(F.when(F.col("p.user_kind") == "str", F.col("p.user_text")).alias("user_id"))
         .agg(F.count(F.lit(1)).alias("events"))
     )
-    ranked = per_user.orderBy(F.desc("events"), F.asc("user_id")).limit(k)
+    total = per_user.agg(F.sum("events").alias("_total"))
+    ranked = per_user.where(F.col("user_id").isNotNull()).orderBy(F.desc("events"), F.asc("user_id")).limit(k)
     return (
         ranked.crossJoin(total)
         .select(
