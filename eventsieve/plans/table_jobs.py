@@ -221,3 +221,30 @@ def table_schema_evolution(spark: SparkSession, base_dir: str) -> DataFrame:
     now_ms = (_latest_ms(table.snapshots()) or 0) + 1
     aggregate_table.commit_batches(table, windows, run_key="late-events-column", now_ms=now_ms, extra_columns=True)
     return history.current_table_with(table.evolved_rows(), table.snapshots())
+
+
+def table_bootstrap(
+    spark: SparkSession, base_dir: str, namespace: str = "clickstream", table: str = "page_events_aggregated"
+) -> DataFrame:
+    """Create the namespace and the partitioned aggregate table if absent, and report what was created.
+
+    The table is registered in the session catalog at a location under the
+    shared folder and loaded with the stored window rows when it is new.
+    Returns one row: namespace_created, table_created, rows.
+    """
+    session.prepare(spark)
+    root = session.run_dir(spark, "catalog")
+    namespace_created = not spark.catalog.databaseExists(namespace)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{root}/{namespace}.db'")
+    name = f"{namespace}.{table}"
+    table_created = not spark.catalog.tableExists(name)
+    spark.sql(aggregate_table.TABLE_DDL.format(name=name) + f" LOCATION '{root}/{table}'")
+    if table_created:
+        window_counts(spark, base_dir).select(*history.TABLE_COLUMNS).select(
+            "window_start", "window_end", "country_code", "event_count", "unique_users", "processed_at",
+            "commit_id", "event_type", "event_date",
+        ).write.insertInto(name)
+    rows = spark.table(name).count()
+    return spark.createDataFrame(
+        [(namespace_created, table_created, rows)], "namespace_created boolean, table_created boolean, rows bigint"
+    )
