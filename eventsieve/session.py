@@ -21,7 +21,7 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs that cut lineage, keep streaming checkpoints or write working tables
     put them here, never on a machine-local path.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
