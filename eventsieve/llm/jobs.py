@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventsieve.llm import mixing, packing, simhash
+from eventsieve.llm import katz, mixing, packing, passages, simhash, toxicity
+from eventsieve.llm.corpus import text_bytes
 from eventsieve.sources.tables import read_table
 
 
@@ -38,3 +39,43 @@ def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     return sized.join(plan.withColumnRenamed("source", "from"), F.col("source").eqNullSafe(F.col("from"))).select(
         F.col("id").alias("doc_id"), "size", "source_size", "target", taken.alias("taken"), "source"
     )
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Katz and add-one log10 probabilities of every document; a seventh of them is held out of training."""
+    docs = read_table(spark, base_dir, "documents")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7 == 2
+    model = katz.train(docs.where(~held_out).select(text_bytes("text").alias("text")))
+    return katz.score(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passages of 50 words and more that an earlier document holds too, at least 80% of their words alike."""
+    return passages.repeated_passages(read_table(spark, base_dir, "documents"), min_words=50, min_agreement=0.8)
+
+
+#: Documents at or above this probability count as toxic.
+TOXIC_FROM = 0.25
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's probabilities of the labelled categories, and whether it counts as toxic.
+
+    The chain predicts quality first and toxicity from the words and the quality.
+    """
+    docs = read_table(spark, base_dir, "documents")
+    chain = toxicity.fit_chain(docs, read_table(spark, base_dir, "labels"), ["quality", "toxic"])
+    return chain.score(docs).select(
+        "doc_id",
+        (F.col("toxic") >= TOXIC_FROM).alias("toxic"),
+        F.col("toxic").alias("toxic_probability"),
+        F.col("quality").alias("quality_probability"),
+    )
