@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventsieve.llm import katz, mixing, packing, passages, simhash, toxicity
+from eventsieve.llm import katz, licenses, mixing, multiprobe, packing, passages, simhash, toxicity, voronoi
 from eventsieve.llm.corpus import text_bytes
 from eventsieve.sources.tables import read_table
 
@@ -24,6 +24,11 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def source_weights(sources: list[str | None]) -> dict[str | None, int]:
+    """Weights 3, 1, 2, repeating, in the order of the sources."""
+    return {source: (3, 1, 2)[k % 3] for k, source in enumerate(sources)}
+
+
 def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of every document a mixture of 150% of the corpus takes, no source over 2 epochs.
 
@@ -31,7 +36,7 @@ def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     sized, plan = mixing.mix_plan(
         read_table(spark, base_dir, "documents"),
-        lambda sources: {s: (3, 1, 2)[k % 3] for k, s in enumerate(sources)},
+        source_weights,
         share=1.5,
         max_epochs=2.0,
     )
@@ -79,3 +84,22 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("toxic").alias("toxic_probability"),
         F.col("quality").alias("quality_probability"),
     )
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest vectors found for every vector whose id is divisible by 20, by inner product."""
+    vectors = read_table(spark, base_dir, "embeddings")
+    found = multiprobe.search(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def exact_top_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 10 largest integer inner products of every vector whose id is divisible by 100."""
+    vectors = read_table(spark, base_dir, "embeddings")
+    found = voronoi.search(vectors, vectors.where("vec_id % 100 = 0"), k=10, scale=1024)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Common license notices in all documents, at least 80% of the notice's shingles present."""
+    return licenses.scan(read_table(spark, base_dir, "documents"), licenses.templates(spark), containment=0.8)

@@ -171,14 +171,11 @@ def mixed_documents(docs: DataFrame, plan: DataFrame, seed: int = 17, id_col: st
     )
     copies = taken.select("row", "size", F.explode(counts).alias("words"))
     whole = F.col("words") == F.col("size")
-    text = F.coalesce(F.col(f"row.`{text_col}`").cast("binary"), F.lit(b""))
-    return copies.select(
-        *[
-            F.when(whole, F.col(f"row.`{c}`"))
-            .otherwise(first_words(F.when(whole, F.lit(b"")).otherwise(text), F.when(whole, F.lit(0)).otherwise(F.col("words"))))
-            .alias(c)
-            if c == text_col
-            else F.col(f"row.`{c}`").alias(c)
-            for c in names
-        ]
-    )
+    text = F.when(whole, F.lit(b"")).otherwise(F.coalesce(F.col(f"row.`{text_col}`").cast("binary"), F.lit(b"")))
+    part = first_words(text, F.when(whole, F.lit(0)).otherwise(F.col("words")))
+    copies = copies.select("row", whole.alias("whole"), part.alias("part"))
+    new = {
+        text_col: F.when(F.col("whole"), F.col(f"row.`{text_col}`")).otherwise(F.col("part")),
+        "n_chars": F.when(F.col("whole"), F.col("row.n_chars")).otherwise(F.length("part")) if "n_chars" in names else None,
+    }
+    return copies.select(*[(new[c] if c in new else F.col(f"row.`{c}`")).alias(c) for c in names])
