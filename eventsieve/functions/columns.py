@@ -12,21 +12,23 @@ from eventsieve.settings import WINDOW_MS
 _UPPER_HEX_ESCAPES = ("000B", "000E", "000F", "001A", "001B", "001C", "001D", "001E", "001F")
 
 
+def _fold_escapes(text: Column) -> Column:
+    """Control-character escapes in lower case; an escaped backslash before the same letters stays as it is."""
+    folded = text
+    for code in _UPPER_HEX_ESCAPES:
+        folded = F.regexp_replace(folded, r"(?<!\\)((?:\\\\)*)\\u" + code, r"$1\\u" + code.lower())
+    return F.when(F.contains(text, F.lit("\\u00")), folded).otherwise(text)
+
+
 def json_text(col: Column) -> Column:
     """A string column as a quoted, escaped JSON string literal; null gives ``null``."""
     arr = F.to_json(F.array(col))
-    text = F.substring(arr, F.lit(2), F.length(arr) - 2)
-    for code in _UPPER_HEX_ESCAPES:
-        text = F.replace(text, F.lit("\\u" + code), F.lit("\\u" + code.lower()))
-    return text
+    return _fold_escapes(F.substring(arr, F.lit(2), F.length(arr) - 2))
 
 
 def json_map_text(col: Column) -> Column:
     """A string map as a compact JSON object, entries in map order."""
-    text = F.to_json(col)
-    for code in _UPPER_HEX_ESCAPES:
-        text = F.replace(text, F.lit("\\u" + code), F.lit("\\u" + code.lower()))
-    return text
+    return _fold_escapes(F.to_json(col))
 
 
 def window_start_ms(event_ms: Column, size_ms: int = WINDOW_MS) -> Column:

@@ -31,8 +31,6 @@ TABLE_COLUMNS = [
     "commit_id",
 ]
 
-_MAX_ROUNDS = 64
-
 
 def _cut(df: DataFrame) -> DataFrame:
     return cut_lineage(df)
@@ -63,11 +61,6 @@ def parent_links(snapshots: DataFrame) -> DataFrame:
     )
 
 
-# Snapshot tables up to this many rows are broadcast in ancestry joins; the
-# snapshot log grows with commits, not with the data, and is counted first.
-BROADCAST_SNAPSHOTS = 2_000_000
-
-
 class Ancestry:
     """Pointer-doubling levels of a snapshot table, built once and reused for any start.
 
@@ -79,21 +72,17 @@ class Ancestry:
     def __init__(self, snapshots: DataFrame):
         self.snapshots = snapshots
         self.size = snapshots.count()
-        self.small = self.size <= BROADCAST_SNAPSHOTS
         links = _cut(parent_links(snapshots))
         self.levels = [links]
         for _ in range(max(1, self.size.bit_length())):
             last = self.levels[-1]
             if last.where(F.col("up").isNotNull()).limit(1).count() == 0:
                 break
-            ahead = self._side(last.select(F.col("node").alias("_n"), F.col("up").alias("_up")))
+            ahead = last.select(F.col("node").alias("_n"), F.col("up").alias("_up"))
             self.levels.append(
                 _cut(last.join(ahead, F.col("up") == F.col("_n"), "left").select("node", F.col("_up").alias("up")))
             )
 
-    def _side(self, df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if self.small else df
-
     def of(self, start: DataFrame) -> DataFrame:
         """``(snapshot_id, depth)`` of every snapshot on each start's chain (start at depth 0).
 
@@ -109,7 +98,7 @@ class Ancestry:
         # deduplicate; a cycle shows one snapshot at several depths, and the
         # smallest is kept at the end. Each round reads ``reached`` once.
         for k in reversed(range(len(self.levels))):
-            jump = self._side(self.levels[k])
+            jump = self.levels[k]
             pairs = reached.join(jump, "node", "left").select(
                 F.explode(
                     F.array(
@@ -293,7 +282,8 @@ def chain_totals(snapshots: DataFrame, added: DataFrame) -> DataFrame:
             "node", "up", F.coalesce("n", F.lit(0)).cast("bigint").alias("total")
         )
     )
-    for _ in range(_MAX_ROUNDS):
+    # Every chain without a cycle ends within as many steps as there are snapshots.
+    for _ in range(snapshots.count().bit_length()):
         if state.where(F.col("up").isNotNull()).limit(1).count() == 0:
             break
         ahead = state.select(F.col("node").alias("_n"), F.col("up").alias("_up"), F.col("total").alias("_t"))

@@ -68,12 +68,13 @@ def duplicate_deliveries(routed: DataFrame) -> DataFrame:
 
     Partial aggregation per event id keeps a heavily repeated id cheap.
     """
-    parsed_ok = routed.where(F.col("p.error").isNull())
+    # Digests stand for the payloads, so these never enter the shuffle.
+    parsed_ok = routed.where(F.col("p.error").isNull()).withColumn("digest", F.sha2("value", 256))
     return (
         parsed_ok.groupBy(F.col("p.event_id").alias("event_id"))
         .agg(
             F.count(F.lit(1)).alias("deliveries"),
-            (F.min("value") == F.max("value")).alias("identical_payloads"),
+            (F.min("digest") == F.max("digest")).alias("identical_payloads"),
             F.min(F.struct("log_time", "partition", "offset")).alias("_first"),
             F.count_if(F.col("v.passed")).alias("accepted"),
             F.count_if(F.col("value").isNull()).alias("_nulls"),

@@ -8,6 +8,7 @@ from pyspark.sql.window import Window
 
 from eventsieve.functions.columns import utc_wall_time, window_start_ms
 from eventsieve.operators.routing import accepted
+from eventsieve.session import cut_lineage
 from eventsieve.settings import WINDOW_MS
 
 WINDOW_KEY = ["window_start", "event_type", "country_code"]
@@ -119,8 +120,8 @@ def approx_daily_users(routed: DataFrame, rsd: float = 0.01) -> DataFrame:
 def top_users(routed: DataFrame, k: int = 10) -> DataFrame:
     """The k users with most accepted events (string users, compared exactly), with their share."""
     # One aggregation feeds both the ranking and the total (other users
-    # grouped under null), so the input is read and parsed once.
-    per_user = (
+    # grouped under null). It is materialized first, so the log is parsed once.
+    per_user = cut_lineage(
         accepted(routed)
         .groupBy(F.when(F.col("p.user_kind") == "str", F.col("p.user_text")).alias("user_id"))
         .agg(F.count(F.lit(1)).alias("events"))

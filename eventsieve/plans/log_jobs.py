@@ -6,6 +6,8 @@ returns a DataFrame; the replay and landing jobs also write their outputs.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,11 +31,12 @@ def parse_events(spark: SparkSession, base_dir: str) -> DataFrame:
 def quality_route(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replay the whole log through parsing and the gates.
 
-    Writes clean events, dead letters and gate metrics under a fresh run
-    folder (one idempotent commit per replay), and returns the per-record
-    verdicts read back from what was written.
+    Writes clean events, dead letters and gate metrics under a folder that
+    belongs to the log at ``base_dir``, so a rerun replaces its own output, and
+    returns the per-record verdicts read back from what was written.
     """
-    out_dir = session.run_dir(spark, "quality-route")
+    log_key = hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:12]
+    out_dir = f"{session.shared_dir(spark)}/quality-route-{log_key}"
     return sinks.write_replay(_routed(spark, base_dir), out_dir, replay_id=0)
 
 

@@ -15,6 +15,7 @@ from eventsieve.functions.payload import decode_payload
 from eventsieve.operators.history import current_table
 from eventsieve.sources.aggregate_table import AggregateTable
 from eventsieve.sources.sinks import RAW_EVENT_COLUMNS
+from eventsieve.sources.tables import page_log
 from eventsieve.streaming import pipeline
 
 PAGE_LOG_FILE = "page_log.parquet"
@@ -22,7 +23,7 @@ PAGE_LOG_FILE = "page_log.parquet"
 
 def _source(spark: SparkSession, base_dir: str) -> DataFrame:
     session.prepare(spark)
-    return pipeline.log_stream(spark, base_dir, PAGE_LOG_FILE, spread=True)
+    return pipeline.log_stream(spark, base_dir, PAGE_LOG_FILE)
 
 
 def _outputs(spark: SparkSession, name: str) -> pipeline.StreamOutputs:
@@ -38,7 +39,9 @@ def read_log_stream(spark: SparkSession, base_dir: str, starting: str = "earlies
     out = _outputs(spark, "log-source")
     log = _source(spark, base_dir)
     if starting == "latest":
-        log = log.where(F.col("log_time") > F.lit(session_start(spark)))
+        ends = page_log(spark, base_dir).groupBy("topic", "partition").agg(F.max("offset").alias("end"))
+        ends = session.cut_lineage(ends)  # fixed before the stream starts
+        log = log.join(ends, ["topic", "partition"], "left").where("end is null or offset > end")
     rows = log.select(
         "topic", "partition", "offset", "log_time", decode_payload(F.col("value")).alias("payload")
     )
@@ -53,10 +56,6 @@ def read_log_stream(spark: SparkSession, base_dir: str, starting: str = "earlies
     return spark.read.schema(rows.schema).parquet(f"{out.root}/payloads")
 
 
-def session_start(spark: SparkSession):
-    return spark.range(1).select(F.current_timestamp()).first()[0]
-
-
 def stream_quality_aggregation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the streaming job over the whole log; the aggregate table it leaves behind.
 

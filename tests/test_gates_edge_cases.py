@@ -6,92 +6,89 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from eventsieve.operators.routing import route
 from eventsieve.sources.tables import PAGE_LOG_SCHEMA
 
-# A fixed arrival clock; every payload below is made up for the test.
-NOW = dt.datetime(2026, 3, 2, 12, 0, 0, tzinfo=dt.timezone.utc)
+# A fixed arrival clock. All payloads below are made up for these tests.
+NOW = dt.datetime(2026, 3, 4, 9, 30, 0, tzinfo=dt.timezone.utc)
 NOW_MS = int(NOW.timestamp() * 1000)
-BASE = {
-    "event_id": "e1",
-    "user_id": "u1",
-    "session_id": "s1",
-    "event_type": "click",
-    "page_url": "https://example.com",
-    "country_code": "US",
-    "device_type": "desktop",
-    "timestamp_ms": NOW_MS,
-    "duration_ms": 100,
-    "extra": {},
+DAY_MS = 24 * 60 * 60 * 1000
+VISIT = {
+    "event_id": "visit-0042",
+    "user_id": "ines.k",
+    "session_id": "tab-7",
+    "event_type": "page_view",
+    "page_url": "https://shop.test/shoes?size=41",
+    "country_code": "PT",
+    "device_type": "tablet",
+    "timestamp_ms": NOW_MS - 1_234,
+    "duration_ms": 8_150,
+    "extra": {"campaign": "spring"},
 }
+ABSENT = object()
 
 
 def event(**changes) -> bytes:
-    body = dict(BASE)
-    for key, value in changes.items():
-        if value is _DROP:
-            body.pop(key)
-        else:
-            body[key] = value
-    return json.dumps(body).encode()
+    return json.dumps({k: v for k, v in (VISIT | changes).items() if v is not ABSENT}).encode()
 
 
-_DROP = object()
+def rejected(gate: str, detail: str) -> tuple[bool, str, str]:
+    return False, gate, f"{gate}:{detail}"
+
+
+PASSED = (True, "all", "ok")
+NO_USER = rejected("check_null_fields", "user_id is null/empty")
+UNCOERCED = rejected("deserialize", "type coercion failed")
+NOT_JSON = rejected("deserialize", "invalid JSON")
 
 CASES = [
-    ("unchanged", event(), True, "all", "ok"),
-    ("null user", event(user_id=None), False, "check_null_fields", "check_null_fields:user_id is null/empty"),
-    ("absent user", event(user_id=_DROP), False, "check_null_fields", "check_null_fields:user_id is null/empty"),
-    ("zero user", event(user_id=0), False, "check_null_fields", "check_null_fields:user_id is null/empty"),
-    ("false user", event(user_id=False), False, "check_null_fields", "check_null_fields:user_id is null/empty"),
-    ("empty list user", event(user_id=[]), False, "check_null_fields", "check_null_fields:user_id is null/empty"),
-    ("blank user passes", event(user_id=" "), True, "all", "ok"),
-    ("text duration", event(duration_ms="oops"), False, "check_schema", "check_schema:duration_ms must be int, got str"),
-    ("float duration", event(duration_ms=1.0), False, "check_schema", "check_schema:duration_ms must be int, got float"),
-    ("negative duration", event(duration_ms=-1), False, "check_schema", "check_schema:duration_ms must be >= 0, got -1"),
-    ("null duration", event(duration_ms=None), True, "all", "ok"),
-    ("boolean duration", event(duration_ms=True), True, "all", "ok"),
-    ("zero duration", event(duration_ms=0), True, "all", "ok"),
-    ("unknown type", event(event_type="unknown_type"), False, "check_event_type",
-     "check_event_type:'unknown_type' not in allowed set"),
-    ("capitalised type", event(event_type="Click"), False, "check_event_type", "check_event_type:'Click' not in allowed set"),
-    ("null type", event(event_type=None), False, "check_event_type", "check_event_type:'None' not in allowed set"),
-    ("empty type", event(event_type=""), False, "check_null_fields", "check_null_fields:event_type is null/empty"),
-    ("unknown device", event(device_type="hologram"), False, "check_device_type",
-     "check_device_type:'hologram' not in allowed set"),
-    ("old", event(timestamp_ms=NOW_MS - 86_410_000), False, "check_freshness", "check_freshness:lag_ms=86410000 > 86400000"),
-    ("exactly a day old", event(timestamp_ms=NOW_MS - 86_400_000), True, "all", "ok"),
-    ("a day and 1 ms old", event(timestamp_ms=NOW_MS - 86_400_001), False, "check_freshness",
-     "check_freshness:lag_ms=86400001 > 86400000"),
-    ("ahead", event(timestamp_ms=NOW_MS + 70_000), False, "check_freshness", "check_freshness:timestamp in future by 70000ms"),
-    ("exactly 60 s ahead", event(timestamp_ms=NOW_MS + 60_000), True, "all", "ok"),
-    ("recent", event(timestamp_ms=NOW_MS - 5_000), True, "all", "ok"),
-    ("null user and unknown type", event(user_id=None, event_type="unknown_type"), False, "check_null_fields",
-     "check_null_fields:user_id is null/empty"),
-    ("null country", event(country_code=None), True, "all", "ok"),
-    ("digit text timestamp", event(timestamp_ms=f" {NOW_MS} "), True, "all", "ok"),
-    ("float timestamp truncates", event(timestamp_ms=NOW_MS + 0.9), True, "all", "ok"),
-    ("null timestamp", event(timestamp_ms=None), False, "deserialize", "deserialize:type coercion failed"),
-    ("decimal text timestamp", event(timestamp_ms="1.9"), False, "deserialize", "deserialize:type coercion failed"),
-    ("huge timestamp", event(timestamp_ms=2**70), False, "deserialize", "deserialize:type coercion failed"),
-    ("scalar extra", event(extra="x"), False, "deserialize", "deserialize:type coercion failed"),
-    ("pair list extra", event(extra=[["k", "v"]]), True, "all", "ok"),
-    ("not json", b"not json", False, "deserialize", "deserialize:invalid JSON"),
-    ("null payload", None, False, "deserialize", "deserialize:invalid JSON"),
-    ("trailing text", event() + b" x", False, "deserialize", "deserialize:invalid JSON"),
-    ("byte-order mark", b"\xef\xbb\xbf" + event(), False, "deserialize", "deserialize:invalid JSON"),
-    ("array", b"[1, 2, 3]", False, "deserialize", "deserialize:payload must be a JSON object, got list"),
-    ("string", b'"abc"', False, "deserialize", "deserialize:payload must be a JSON object, got str"),
-    ("json null", b"null", False, "deserialize", "deserialize:payload must be a JSON object, got NoneType"),
-    ("float", b"1.5", False, "deserialize", "deserialize:payload must be a JSON object, got float"),
-    ("only an id", b'{"event_id": "x"}', False, "deserialize",
-     "deserialize:missing required fields: ['country_code', 'device_type', 'event_type', 'page_url', "
-     "'session_id', 'timestamp_ms']"),
-    ("repeated key, last wins", event()[:-1] + b', "event_type": "hologram"}', False, "check_event_type",
-     "check_event_type:'hologram' not in allowed set"),
-    ("invalid utf-8 in url", event(page_url="https://x/BAD").replace(b"BAD", b"\xff\xfe"), True, "all", "ok"),
+    ("complete", event(), *PASSED),
+    *[(f"user {value!r}", event(user_id=value), *NO_USER) for value in (None, "", 0, False, [], {})],
+    ("no user key", event(user_id=ABSENT), *NO_USER),
+    *[(f"user {value!r}", event(user_id=value), *PASSED) for value in ("\t", 3.5, ["a"])],
+    *[(f"duration {value!r}", event(duration_ms=value), *PASSED) for value in (None, 0, False, 2**40)],
+    ("no duration key", event(duration_ms=ABSENT), *PASSED),
+    ("duration as words", event(duration_ms="nine"), *rejected("check_schema", "duration_ms must be int, got str")),
+    ("duration with a fraction", event(duration_ms=8.0), *rejected("check_schema", "duration_ms must be int, got float")),
+    ("duration below zero", event(duration_ms=-77), *rejected("check_schema", "duration_ms must be >= 0, got -77")),
+    *[(f"type {value!r}", event(event_type=value), *rejected("check_event_type", f"'{value}' not in allowed set"))
+      for value in ("teleport", "PAGE_VIEW", "page_view ", None)],
+    ("no type text", event(event_type=""), *rejected("check_null_fields", "event_type is null/empty")),
+    *[(f"device {value!r}", event(device_type=value), *rejected("check_device_type", f"'{value}' not in allowed set"))
+      for value in ("fridge", "Tablet")],
+    ("at the age limit", event(timestamp_ms=NOW_MS - DAY_MS), *PASSED),
+    ("past the age limit", event(timestamp_ms=NOW_MS - DAY_MS - 1),
+     *rejected("check_freshness", f"lag_ms={DAY_MS + 1} > {DAY_MS}")),
+    ("at the limit ahead", event(timestamp_ms=NOW_MS + 60_000), *PASSED),
+    ("past the limit ahead", event(timestamp_ms=NOW_MS + 60_001),
+     *rejected("check_freshness", "timestamp in future by 60001ms")),
+    ("several faults, first gate wins", event(user_id="", duration_ms=-1, device_type="fridge"), *NO_USER),
+    ("country is not gated", event(country_code=None), *PASSED),
+    ("time as digits", event(timestamp_ms=f"\n{NOW_MS}"), *PASSED),
+    ("time with a fraction", event(timestamp_ms=NOW_MS - 0.25), *PASSED),
+    *[(f"time {name}", event(timestamp_ms=value), *UNCOERCED)
+      for name, value in (("null", None), ("as a fraction text", "17.5"), ("beyond 64 bits", 2**63), ("of 5,000 digits", "9" * 5000))],
+    ("number of 5,000 digits", event(timestamp_ms=ABSENT)[:-1] + b', "timestamp_ms": ' + b"9" * 5000 + b"}", *UNCOERCED),
+    ("extra as a number", event(extra=12), *UNCOERCED),
+    ("extra as pairs", event(extra=[["campaign", "spring"]]), *PASSED),
+    ("words", b"visit by ines", *NOT_JSON),
+    ("tombstone", None, *NOT_JSON),
+    ("cut short", event()[:-20], *NOT_JSON),
+    ("more after the end", event() + b";", *NOT_JSON),
+    ("byte-order mark", b"\xef\xbb\xbf" + event(), *NOT_JSON),
+    ("not a number", event(duration_ms=float("nan")), *NOT_JSON),
+    ("infinite", event(duration_ms=float("inf")), *NOT_JSON),
+    ("too large a number", event(duration_ms=ABSENT)[:-1] + b', "duration_ms": 1e999}', *NOT_JSON),
+    ("nested too deep", b"[" * 200_000 + b"]" * 200_000, *NOT_JSON),
+    ("half a surrogate pair", event(page_url="https://shop.test/\ud83d"), *PASSED),
+    *[(f"a JSON {kind}", text, *rejected("deserialize", f"payload must be a JSON object, got {kind}"))
+      for kind, text in (("list", b"[{}]"), ("str", b'"visit"'), ("NoneType", b" null "), ("int", b"41"), ("bool", b"true"))],
+    ("keys missing", event(session_id=ABSENT, country_code=ABSENT),
+     *rejected("deserialize", "missing required fields: ['country_code', 'session_id']")),
+    ("repeated key, last wins", event()[:-1] + b', "device_type": "fridge"}',
+     *rejected("check_device_type", "'fridge' not in allowed set")),
+    ("invalid UTF-8", event().replace(b"shoes", b"sho\xc3s"), *PASSED),
 ]
 
 
@@ -113,43 +110,29 @@ def test_verdict(verdicts, index):
 def test_user_counting_rules(spark):
     from eventsieve.operators.windows import window_aggregate
 
-    payloads = [
-        event(event_id="a", user_id="u1"),
-        event(event_id="b", user_id="u1"),
-        event(event_id="c", user_id="U1"),
-        event(event_id="d", user_id=12),
-        event(event_id="e", user_id="12"),
-        event(event_id="f", user_id=["u9"]),
-    ]
-    rows = [(0, i, "page_events", NOW, None, p) for i, p in enumerate(payloads)]
+    users = ["ines.k", "ines.k", "Ines.k", 41, "41", ["ines.k"]]
+    rows = [(0, i, "page_events", NOW, None, event(user_id=u)) for i, u in enumerate(users)]
     result = window_aggregate(route(spark.createDataFrame(rows, PAGE_LOG_SCHEMA))).collect()
-    assert len(result) == 1
-    assert (result[0].event_count, result[0].unique_users) == (6, 4)
-    assert result[0].window_start == dt.datetime(2026, 3, 2, 12, 0)
+    assert [(r.event_count, r.unique_users) for r in result] == [(6, 4)]
+    assert result[0].window_start == dt.datetime(2026, 3, 4, 9, 25)
 
 
 def test_event_on_window_mark_starts_that_window(spark):
     from eventsieve.operators.windows import window_aggregate
 
-    mark = NOW_MS - 300_000
-    rows = [(0, 0, "page_events", NOW, None, event(timestamp_ms=mark))]
+    rows = [(0, 0, "page_events", NOW, None, event(timestamp_ms=NOW_MS - 600_000))]
     result = window_aggregate(route(spark.createDataFrame(rows, PAGE_LOG_SCHEMA))).collect()
-    assert result[0].window_start == dt.datetime(2026, 3, 2, 11, 55)
+    assert result[0].window_start == dt.datetime(2026, 3, 4, 9, 20)
 
 
-def test_dead_letter_keeps_payload(spark):
+def test_dead_letters_keep_payloads_exactly(spark):
     from eventsieve.operators.routing import dlq_records
 
-    rows = [(0, 0, "page_events", NOW, None, b'{"foo": 1}')]
-    letter = dlq_records(route(spark.createDataFrame(rows, PAGE_LOG_SCHEMA))).collect()[0]
-    body = json.loads(letter.value)
-    assert body["event"] == '{"foo": 1}'
-    assert body["reason"].startswith("deserialize:missing required fields")
-    assert dt.datetime.fromisoformat(body["failed_at"]).tzinfo is not None
-
-
-def test_ten_percent_null_users_are_rejected(spark):
-    payloads = [event(event_id=f"e{i}", user_id=None if i % 10 == 0 else f"u{i}") for i in range(100)]
-    rows = [(0, i, "page_events", NOW, None, p) for i, p in enumerate(payloads)]
-    rejected = route(spark.createDataFrame(rows, PAGE_LOG_SCHEMA)).where(~F.col("v.passed")).count()
-    assert rejected == 10
+    # Made-up rejects: escapes of control characters, the same letters after a backslash, and raw control characters.
+    texts = ['{"a": "\\u001F"}', '{"a": "\\\\u001F \\u000B"}', "\x1f\x0b\\u001F", 'say "hi"\n\\', '{"é": 1}']
+    rows = [(0, i, "page_events", NOW, None, t.encode()) for i, t in enumerate(texts)]
+    letters = dlq_records(route(spark.createDataFrame(rows, PAGE_LOG_SCHEMA))).orderBy("offset").collect()
+    bodies = [json.loads(r.value) for r in letters]
+    assert [b["event"] for b in bodies] == texts
+    assert all(b["reason"].startswith("deserialize:") for b in bodies)
+    assert all(dt.datetime.fromisoformat(b["failed_at"]).utcoffset() == dt.timedelta(0) for b in bodies)

@@ -114,3 +114,42 @@ def test_compaction_keeps_rows_and_history(spark):
     assert sorted(map(tuple, table.rows().collect())) == before
     assert sorted(map(tuple, history.time_travel(table.rows(), table.snapshots(), 1).collect())) == as_of_1
     assert table.rows().where(F.col("commit_id") == 9).count() == 1
+
+
+def batch_rows(spark, *numbers):
+    schema = ROW_SCHEMA.replace(", commit_id bigint", ", batch int")
+    return spark.createDataFrame([(*window_row(0, 5 * n)[:-1], n) for n in numbers], schema)
+
+
+def visible(table) -> int:
+    return history.current_table(table.rows(), table.snapshots()).count()
+
+
+def test_commits_add_up_and_retries_change_nothing(spark):
+    root = tempfile.mkdtemp(prefix="commits-", dir=spark.conf.get("spark.checkpoint.dir"))
+    rows = spark.createDataFrame([window_row(1, 0), window_row(1, 5)], ROW_SCHEMA)
+    table = aggregate_table.bootstrap(spark, root, rows, snapshots(spark, [(1, None, NOW_MS - 1000, "append", {}, "a")]))
+    for batch, total in ((1, 3), (2, 4), (2, 4), (1, 4)):
+        aggregate_table.commit_batches(table, batch_rows(spark, batch), "job", NOW_MS + 100 * batch)
+        assert visible(table) == total
+    aggregate_table.compact(table)
+    assert visible(table) == 4
+    aggregate_table.commit_batches(table, batch_rows(spark, 2), "job", NOW_MS + 900)
+    assert (visible(table), table.rows().count()) == (4, 4)
+    aggregate_table.commit_batches(table, batch_rows(spark, 3), "job", NOW_MS + 1000)
+    assert visible(table) == 5
+
+
+def test_commit_during_compaction_survives(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="commits-", dir=spark.conf.get("spark.checkpoint.dir"))
+    rows = spark.createDataFrame([window_row(1, 0), window_row(1, 5)], ROW_SCHEMA)
+    table = aggregate_table.bootstrap(spark, root, rows, snapshots(spark, [(1, None, NOW_MS - 1000, "append", {}, "a")]))
+    writer = aggregate_table.AggregateTable(spark, root)
+    monkeypatch.setattr(writer, "_layout_version", lambda: 0)  # it looked the layout up before the switch
+    aggregate_table.compact(table)
+    aggregate_table.commit_batches(writer, batch_rows(spark, 4), "job", NOW_MS)
+    assert visible(table) == 3
+    aggregate_table.compact(table)
+    assert visible(table) == 3
+    report = spark.read.parquet(f"{root}/compactions").orderBy("version").collect()
+    assert [r.version for r in report] == [1, 2] and all(r.files_before > 0 and r.files_after > 0 for r in report)
