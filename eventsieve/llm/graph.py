@@ -29,6 +29,14 @@ def _point_to_smallest(links: DataFrame, both_ways: bool) -> DataFrame:
     return moved.where("src <> dst").distinct()
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node either points to one centre or is one."""
+    ends = links.select(F.col("src").alias("node"), F.lit(1).alias("out"))
+    ends = ends.union(links.select(F.col("dst").alias("node"), F.lit(0).alias("out")))
+    both = ends.groupBy("node").agg(F.sum("out").alias("out"), F.min("out").alias("least"))
+    return not both.where("out > 1 or (out = 1 and least = 0)").take(1)
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, component) of every node in ``links`` (src, dst); a component is named by its smallest node.
 
@@ -40,12 +48,7 @@ def components(links: DataFrame) -> DataFrame:
     current = stored(
         down.where("src <> dst and src is not null and dst is not null").distinct(), "component-links"
     )
-    state = None
-    while True:
-        found = current.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
-        if found == state or not found[0]:
-            break
-        state = found
+    while not _are_stars(current):
         current = stored(_point_to_smallest(_point_to_smallest(current, True), False), "component-links")
     roots = current.select(F.col("dst").alias("node"), F.col("dst").alias("component")).distinct()
     return current.select(F.col("src").alias("node"), F.col("dst").alias("component")).union(roots)
