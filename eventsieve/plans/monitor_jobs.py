@@ -132,8 +132,14 @@ def top_dlq_reasons(spark: SparkSession, base_dir: str, now: dt.datetime | None
     )
 
 
-def dlq_monitor_hourly(spark: SparkSession, base_dir: str, now: dt.datetime | None = None) -> DataFrame:
-    """One monitor row: both lags, rate, breach flag, sample size and top reasons when breached."""
+def dlq_monitor_hourly(
+    spark: SparkSession, base_dir: str, now: dt.datetime | None = None, alerts_dir: str | None = None
+) -> DataFrame:
+    """One monitor row: both lags, rate, breach flag, sample size and top reasons when breached.
+
+    A breach also adds the row to the alert records in ``alerts_dir``, with the
+    time it was raised (default: a fresh folder under the shared folder).
+    """
     dlq = _dlq_log(spark, base_dir)
     alert = _rate_row(spark, base_dir, dlq)
     sample = sample_dead_letters(dlq, now or _since_default(dlq))
@@ -144,7 +150,7 @@ def dlq_monitor_hourly(spark: SparkSession, base_dir: str, now: dt.datetime | No
         ).alias("_top")
     )
     reasons = F.transform(F.coalesce("_top", F.array()), lambda s: F.struct(s["reason"].alias("reason"), s["count"].alias("count")))
-    return alert.crossJoin(size).crossJoin(top).select(
+    report = alert.crossJoin(size).crossJoin(top).select(
         "main_lag",
         "dlq_lag",
         "dlq_rate",
@@ -154,6 +160,11 @@ def dlq_monitor_hourly(spark: SparkSession, base_dir: str, now: dt.datetime | No
         .otherwise(F.array().cast("array<struct<reason:string,count:bigint>>"))
         .alias("top_reasons"),
     )
+    report = _materialize(spark, report, "dlq-monitor")
+    if report.where("exceeded").take(1):
+        raised = report.withColumn("raised_at", F.current_timestamp())
+        raised.write.mode("append").parquet(alerts_dir or session.run_dir(spark, "dlq-alerts"))
+    return report
 
 
 def run_metrics(spark: SparkSession, base_dir: str) -> DataFrame:

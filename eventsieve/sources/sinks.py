@@ -89,27 +89,24 @@ RAW_EVENT_COLUMNS = [
     "ingested_day",
 ]
 
-RAW_EVENTS_DDL = """
-CREATE TABLE IF NOT EXISTS {name} (
-    event_id STRING NOT NULL,
-    user_id STRING,
-    session_id STRING NOT NULL,
-    event_type STRING NOT NULL,
-    page_url STRING NOT NULL,
-    country_code STRING NOT NULL,
-    device_type STRING NOT NULL,
-    timestamp_ms BIGINT NOT NULL,
-    duration_ms INT,
-    extra MAP<STRING, STRING>,
-    ingested_at TIMESTAMP_NTZ NOT NULL,
-    ingested_day DATE NOT NULL
-) USING parquet
-PARTITIONED BY (ingested_day, event_type)
-LOCATION '{location}'
-"""
+#: Columns of the raw table that an accepted event may leave out; all others are required in its files.
+OPTIONAL_COLUMNS = {"user_id", "duration_ms", "extra"}
 
 
 def write_raw_events(rows: DataFrame, out_dir: str) -> DataFrame:
-    """Append typed accepted events to the raw table, partitioned by ingestion day and type."""
-    rows.select(*RAW_EVENT_COLUMNS).write.mode("append").partitionBy("ingested_day", "event_type").parquet(out_dir)
+    """Write typed accepted events to the raw table, partitioned by ingestion day and type.
+
+    ``rows`` holds whole ingestion days: the days and types it has are replaced, so a
+    rerun leaves one copy of every event, and all other partitions stay. A row
+    without a required value ends the write.
+    """
+    columns = []
+    for field in rows.select(*RAW_EVENT_COLUMNS).schema:
+        column = F.col(field.name)
+        if field.name not in OPTIONAL_COLUMNS:
+            missing = F.raise_error(F.lit(f"raw event without {field.name}")).cast(field.dataType)
+            # The last branch is never reached; it tells Spark that the column has no nulls.
+            column = F.coalesce(column, missing, F.lit(0 if field.name == "timestamp_ms" else "1970-01-01").cast(field.dataType))
+        columns.append(column.alias(field.name))
+    overwrite_partitions(rows.select(*columns), out_dir, "ingested_day", "event_type")
     return rows.sparkSession.read.parquet(out_dir).select(*RAW_EVENT_COLUMNS)
