@@ -12,6 +12,8 @@ the snapshot table with itself, never a driver-side walk.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -65,8 +67,8 @@ class Ancestry:
     """Pointer-doubling levels of a snapshot table, built once and reused for any start.
 
     ``levels[k]`` maps every snapshot to its 2^k-th ancestor (null past the
-    root). Levels are built until no pointer is left, one checkpoint each,
-    so a chain of n snapshots takes about log2(n) small jobs.
+    root). No chain is longer than the table, so log2(n) levels reach every
+    root, with one small job each.
     """
 
     def __init__(self, snapshots: DataFrame):
@@ -74,10 +76,8 @@ class Ancestry:
         self.size = snapshots.count()
         links = _cut(parent_links(snapshots))
         self.levels = [links]
-        for _ in range(max(1, self.size.bit_length())):
+        for _ in range(self.size.bit_length()):
             last = self.levels[-1]
-            if last.where(F.col("up").isNotNull()).limit(1).count() == 0:
-                break
             ahead = last.select(F.col("node").alias("_n"), F.col("up").alias("_up"))
             self.levels.append(
                 _cut(last.join(ahead, F.col("up") == F.col("_n"), "left").select("node", F.col("_up").alias("up")))
@@ -269,34 +269,38 @@ def snapshot_lineage(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def chain_totals(snapshots: DataFrame, added: DataFrame) -> DataFrame:
-    """Rows visible at every snapshot: the sum of ``added`` over its ancestry.
+def _climb(nodes: DataFrame, merge: Callable[[Column, Column], Column]) -> DataFrame:
+    """Merge each node's ``value`` with those of all its ancestors, by pointer doubling.
 
-    Pointer doubling carries partial sums: after round k each snapshot holds
-    the sum over its first 2^k chain members and a pointer past them. Chains
-    that end in a cycle never finish and get a null total.
+    Where a chain ends in a cycle, ``up`` is left pointing at a member of the cycle.
     """
-    links = parent_links(snapshots)
-    state = _cut(
-        links.join(added.select(F.col("commit_id").alias("node"), "n"), "node", "left").select(
-            "node", "up", F.coalesce("n", F.lit(0)).cast("bigint").alias("total")
-        )
-    )
-    # Every chain without a cycle ends within as many steps as there are snapshots.
-    for _ in range(snapshots.count().bit_length()):
-        if state.where(F.col("up").isNotNull()).limit(1).count() == 0:
-            break
-        ahead = state.select(F.col("node").alias("_n"), F.col("up").alias("_up"), F.col("total").alias("_t"))
-        state = _cut(
-            state.join(ahead, F.col("up") == F.col("_n"), "left").select(
-                "node",
-                F.col("_up").alias("up"),
-                (F.col("total") + F.coalesce("_t", F.lit(0))).alias("total"),
-            )
+    for _ in range(nodes.count().bit_length()):
+        ahead = nodes.select(F.col("node").alias("_n"), F.col("up").alias("_up"), F.col("value").alias("_v"))
+        merged = F.when(F.col("_n").isNull(), F.col("value")).otherwise(merge(F.col("value"), F.col("_v")))
+        nodes = _cut(
+            nodes.join(ahead, F.col("up") == F.col("_n"), "left").select("node", F.col("_up").alias("up"), merged.alias("value"))
         )
-    return state.select(
-        F.col("node").alias("snapshot_id"), F.when(F.col("up").isNull(), F.col("total")).alias("actual_total")
-    )
+    return nodes
+
+
+def chain_totals(snapshots: DataFrame, added: DataFrame) -> DataFrame:
+    """Rows visible at every snapshot: the sum of ``added`` over its ancestry, each snapshot once.
+
+    All members of a cycle see the whole cycle; it counts as one root for the chains that lead into it.
+    """
+    counts = added.select(F.col("commit_id").alias("node"), "n")
+    nodes = _cut(parent_links(snapshots).join(counts, "node", "left").select("node", "up", F.coalesce("n", F.lit(0)).alias("value")))
+    add = lambda own, other: own + other
+    totals = _climb(nodes, add)
+    in_cycle = _cut(totals.where("up is not null").select(F.col("up").alias("node")).distinct())
+    if in_cycle.take(1):
+        members = nodes.join(in_cycle, "node")
+        names = _climb(_cut(members.select("node", "up", F.col("node").alias("value"))), F.least)
+        named = members.join(names.select("node", F.col("value").alias("cycle")), "node")
+        sums = named.groupBy("cycle").agg(F.sum("value").alias("value"))
+        roots = named.select("node", "cycle").join(sums, "cycle").select("node", F.lit(None).cast("bigint").alias("up"), "value")
+        totals = _climb(_cut(nodes.join(in_cycle, "node", "left_anti").unionByName(roots)), add)
+    return totals.select(F.col("node").alias("snapshot_id"), F.col("value").alias("actual_total"))
 
 
 def snapshot_record_reconciliation(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -361,18 +365,6 @@ def table_audit(table: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
     )
 
 
-UPSERT_COLUMNS = [
-    "window_start",
-    "window_end",
-    "event_type",
-    "country_code",
-    "event_count",
-    "unique_users",
-    "event_date",
-    "commit_id",
-]
-
-
 def upsert(current: DataFrame, snapshots: DataFrame, fresh: DataFrame, new_commit: Column) -> DataFrame:
     """Merge fresh window rows into the current table, one row per (window_start, event_type, country_code).
 
@@ -390,10 +382,8 @@ def upsert(current: DataFrame, snapshots: DataFrame, fresh: DataFrame, new_commi
             )
         ),
     )
-    kept = ranked.where(F.col("_n") == 1).select(*UPSERT_COLUMNS).alias("o")
-    new = fresh.select(
-        "window_start", "window_end", "event_type", "country_code", "event_count", "unique_users", "event_date"
-    ).alias("n")
+    kept = ranked.where(F.col("_n") == 1).select(*TABLE_COLUMNS).alias("o")
+    new = fresh.select(*[c for c in TABLE_COLUMNS if c != "commit_id"]).alias("n")
     on = (
         F.col("o.window_start").eqNullSafe(F.col("n.window_start"))
         & F.col("o.event_type").eqNullSafe(F.col("n.event_type"))
@@ -403,7 +393,7 @@ def upsert(current: DataFrame, snapshots: DataFrame, fresh: DataFrame, new_commi
     merged = kept.join(new, on, "full_outer").select(
         *[
             F.when(matched, F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c)
-            for c in UPSERT_COLUMNS
+            for c in TABLE_COLUMNS
             if c != "commit_id"
         ],
         F.when(matched, new_commit).otherwise(F.col("o.commit_id")).alias("commit_id"),

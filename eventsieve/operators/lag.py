@@ -30,8 +30,13 @@ def lag_value(high, low, committed):
 
 def consumer_lag(log: DataFrame, commits: DataFrame, group_id: str, topic: str) -> DataFrame:
     """Lag per log partition plus a total row (partition null); an empty log gives total 0."""
+    return lag_within(log_bounds(log), commits, group_id, topic)
+
+
+def lag_within(bounds: DataFrame, commits: DataFrame, group_id: str, topic: str) -> DataFrame:
+    """``consumer_lag`` of a log that is known by its bounds (partition, low, high) alone."""
     per_partition = (
-        log_bounds(log)
+        bounds
         .join(latest_commits(commits, group_id, topic), "partition", "left")
         .select(
             "partition",
@@ -82,22 +87,34 @@ def commit_regressions(commits: DataFrame, log: DataFrame, main_topic: str = "pa
     )
 
 
-def lag_history(log: DataFrame, commits: DataFrame, topic: str = "page_events") -> DataFrame:
+def hour_ends(log: DataFrame) -> DataFrame:
+    """``hour_end``: the end of every UTC hour from the log's first record to its last."""
+    hour = F.date_trunc("hour", "log_time") + F.expr("INTERVAL 1 HOUR")
+    span = log.agg(F.min(hour).alias("first"), F.max(hour).alias("last"))
+    return span.select(F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 HOUR"))).alias("hour_end"))
+
+
+def lag_history(
+    log: DataFrame,
+    commits: DataFrame,
+    topic: str = "page_events",
+    group_id: str | None = None,
+    hours: DataFrame | None = None,
+) -> DataFrame:
     """Hourly lag of every committing group on every partition, replayed from the log and commits.
 
     Positions are carried forward through a per-hour table (hours x groups x
-    partitions), never through pairs of commits and hours.
+    partitions), never through pairs of commits and hours. With ``group_id`` only
+    that group is followed, whether it ever committed or not; ``hours`` replaces the log's own.
     """
     hour = F.date_trunc("hour", "log_time")
-    span = log.agg(F.min(hour).alias("first"), F.max(hour).alias("last"))
-    hours = span.select(
-        F.explode(F.sequence(F.col("first") + F.expr("INTERVAL 1 HOUR"), F.col("last") + F.expr("INTERVAL 1 HOUR"), F.expr("INTERVAL 1 HOUR"))).alias(
-            "hour_end"
-        )
-    )
+    hours = hours if hours is not None else hour_ends(log)
     partitions = log.groupBy("partition").agg(F.min("offset").alias("low"))
     topic_commits = commits.where(F.col("topic") == topic)
     groups = topic_commits.select("group_id").distinct()
+    if group_id is not None:
+        topic_commits = topic_commits.where(F.col("group_id") == group_id)
+        groups = log.sparkSession.createDataFrame([(group_id,)], "group_id string")
 
     # Highest offset appended before each hour end, per partition.
     per_hour_high = log.groupBy("partition", (hour + F.expr("INTERVAL 1 HOUR")).alias("t")).agg(

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventsieve.functions.columns import iso_utc, json_text
+from eventsieve.functions.payload import parse_payload, repair_payload
 from eventsieve.operators.gates import route_verdict
 from eventsieve.operators.parsing import parse_log, serialized_event
 from eventsieve.operators.sequence import number_in_group
@@ -84,6 +85,16 @@ def dlq_log(routed: DataFrame) -> DataFrame:
     )
 
 
+def repaired(routed: DataFrame) -> DataFrame:
+    """Rejected records with faults of form mended and routed again; ``old_reason`` keeps the first verdict."""
+    return (
+        rejected(routed)
+        .select("partition", "offset", "log_time", "now_ms", F.col("v.reason").alias("old_reason"), repair_payload("text").alias("text"))
+        .withColumn("p", parse_payload(F.col("text")))
+        .withColumn("v", route_verdict())
+    )
+
+
 def gate_metrics(routed: DataFrame) -> DataFrame:
     """One pass/fail metric per record; the reason is 'all' on a pass."""
     return routed.select(

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -78,40 +78,20 @@ def previous_in_group(
     return out.drop("_block", "_first", "_carry")
 
 
-def range_of(df: DataFrame, key: str, ranges: int) -> Column:
-    """A deterministic range number (0..ranges-1) for each row, from quantiles of ``key``.
-
-    The boundaries are computed once, so every branch of a plan that uses the
-    column assigns the same range to a row (Spark's own range exchange
-    samples anew, with a seed per exchange). Equal keys share a range, and
-    ranges follow the key's order.
-    """
-    numeric = F.unix_micros(F.col(key)) if dict(df.dtypes)[key].startswith("timestamp") else F.col(key)
-    probs = [i / ranges for i in range(1, ranges)]
-    bounds = sorted({b for b in df.select(numeric.alias("_k")).approxQuantile("_k", probs, 0.001)})
-    if not bounds:
-        return F.lit(0)
-    return F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b <= numeric))
-
-
-def prefix_max_before(df: DataFrame, value: str, order: Sequence[str], ranges: int | None = None) -> DataFrame:
+def prefix_max_before(df: DataFrame, value: str, order: Sequence[str], block_seconds: int = 60) -> DataFrame:
     """Add ``max_before``: the maximum of ``value`` over rows strictly earlier in the global ``order``.
 
-    ``order`` must be unique per row; its first column (a timestamp or a
-    number) splits the rows into ranges of about equal size (quantile
-    boundaries, so a busy period is split like a quiet one). Each range scans
-    itself in order, and the maxima of all earlier ranges come from a table
-    with one row per range. ``ranges`` defaults to the session's shuffle
-    partition count.
+    ``order`` must be unique per row and start with a timestamp, which splits the
+    rows into blocks of ``block_seconds``. Each block scans itself in order, and
+    the maxima of all earlier blocks come from a table with one row per block.
     """
     order = list(order)
-    n = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.withColumn("_range", range_of(df, order[0], n))
+    ranged = df.withColumn("_range", F.floor(F.unix_micros(order[0]) / (block_seconds * 1_000_000)))
     inside = ranged.withColumn(
         "_inside_max",
         F.max(value).over(Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)),
     )
-    # Range maxima come from the scanned rows, so both sides of the join read
+    # Block maxima come from the scanned rows, so both sides of the join read
     # the same shuffle and the input is computed once.
     earlier = (
         inside.groupBy("_range")

@@ -5,11 +5,10 @@ arrived strictly before it, minus a delay. That is a prefix maximum over the
 whole log in arrival order. It is computed as a parallel scan rather than one
 ordered window over the whole table:
 
-1. range-partition the log on the arrival order (balanced by sampling, so a
-   hot minute is split like any other);
-2. per range, the highest event time -> a table of one row per range;
-3. the running maximum inside each range, plus the maximum of all earlier
-   ranges from that small table.
+1. split the log into minutes of arrival;
+2. per minute, the highest event time -> a table of one row per minute;
+3. the running maximum inside each minute, plus the maximum of all earlier
+   minutes from that small table.
 """
 
 from __future__ import annotations

@@ -9,7 +9,7 @@ from pyspark.sql.window import Window
 from eventsieve.functions.columns import utc_wall_time, window_start_ms
 from eventsieve.operators.routing import accepted
 from eventsieve.session import cut_lineage
-from eventsieve.settings import WINDOW_MS
+from eventsieve.settings import ALLOWED_EVENT_TYPES, WINDOW_MS
 
 WINDOW_KEY = ["window_start", "event_type", "country_code"]
 
@@ -88,6 +88,49 @@ def dedup_window_aggregate(routed: DataFrame, size_ms: int = WINDOW_MS) -> DataF
     return aggregate_windows(events, size_ms, with_processed_at=False)
 
 
+def session_summary(routed: DataFrame) -> DataFrame:
+    """Span, size, event mix, and entry and exit page of every session, each event id counted once.
+
+    One aggregation with partial results, so a session with very many events
+    is combined before the shuffle.
+    """
+    p = F.col("p")
+    events = first_delivery_only(
+        accepted(routed).select(
+            "log_time",
+            "partition",
+            "offset",
+            p.event_id.alias("event_id"),
+            p.session_id.alias("session_id"),
+            p.event_type.alias("event_type"),
+            p.page_url.alias("page_url"),
+            p.timestamp_ms.alias("ts"),
+            user_key().alias("user"),
+        )
+    )
+    place = F.struct("ts", "event_id")
+    sessions = events.groupBy("session_id").agg(
+        F.timestamp_millis(F.min("ts")).alias("started_at"),
+        F.timestamp_millis(F.max("ts")).alias("ended_at"),
+        F.count(F.lit(1)).alias("events"),
+        F.count_distinct("user").alias("users"),
+        *[F.count_if(F.col("event_type") == kind).alias(f"n_{kind}") for kind in ALLOWED_EVENT_TYPES],
+        F.min_by("page_url", place).alias("entry_url"),
+        F.max_by("page_url", place).alias("exit_url"),
+    )
+    mix = F.create_map(*[c for kind in ALLOWED_EVENT_TYPES for c in (F.lit(kind), F.col(f"n_{kind}"))])
+    return sessions.select(
+        "session_id",
+        "started_at",
+        "ended_at",
+        "events",
+        "users",
+        F.map_filter(mix, lambda _, n: n > 0).alias("type_counts"),
+        "entry_url",
+        "exit_url",
+    )
+
+
 def approx_window_users(routed: DataFrame, size_ms: int = WINDOW_MS, rsd: float = 0.01) -> DataFrame:
     """Window rows with HyperLogLog++ distinct users instead of the exact count."""
     agg = windowed_events(routed, size_ms).groupBy("ws_ms", "event_type", "country_code").agg(

@@ -23,6 +23,12 @@ def _routed(spark: SparkSession, base_dir: str) -> DataFrame:
     return routing.route(page_log(spark, base_dir))
 
 
+def _own_dir(spark: SparkSession, base_dir: str, name: str) -> str:
+    """A folder that belongs to one job over the log at ``base_dir``, the same on every run."""
+    log_key = hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{session.shared_dir(spark)}/{name}-{log_key}"
+
+
 def parse_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every record as a typed page event, or the first of the four parse errors."""
     return parsing.parsed_events(_routed(spark, base_dir))
@@ -35,9 +41,26 @@ def quality_route(spark: SparkSession, base_dir: str) -> DataFrame:
     belongs to the log at ``base_dir``, so a rerun replaces its own output, and
     returns the per-record verdicts read back from what was written.
     """
-    log_key = hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:12]
-    out_dir = f"{session.shared_dir(spark)}/quality-route-{log_key}"
-    return sinks.write_replay(_routed(spark, base_dir), out_dir, replay_id=0)
+    return sinks.write_replay(_routed(spark, base_dir), _own_dir(spark, base_dir, "quality-route"), replay_id=0)
+
+
+def dlq_redrive(spark: SparkSession, base_dir: str, raw_dir: str | None = None) -> DataFrame:
+    """Mend rejected records whose fault is one of form, and route them again.
+
+    Recovered events land in the raw events table at ``raw_dir`` (default: one
+    that belongs to the log at ``base_dir``) as a load of their own, the others
+    are parked as dead letters with their new reason. A rerun replaces both.
+    """
+    out_dir = _own_dir(spark, base_dir, "dlq-redrive")
+    again = routing.repaired(_routed(spark, base_dir)).withColumn("replay_id", F.lit(0))
+    sinks.overwrite_partitions(again, f"{out_dir}/records", "replay_id")
+    again = spark.read.parquet(f"{out_dir}/records")
+    sinks.write_raw_events(routing.raw_event_rows(again), raw_dir or f"{out_dir}/raw_events", load="redrive")
+    parked = routing.dlq_records(again).select("partition", "offset", "value", F.lit(0).alias("replay_id"))
+    sinks.overwrite_partitions(parked, f"{out_dir}/parked", "replay_id")
+    return again.select(
+        "partition", "offset", "old_reason", F.col("v.reason").alias("new_reason"), F.col("v.passed").alias("recovered")
+    )
 
 
 def serialize_events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -150,6 +173,11 @@ def dedup_window_aggregate(spark: SparkSession, base_dir: str) -> DataFrame:
     return windows.dedup_window_aggregate(_routed(spark, base_dir))
 
 
+def session_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Span, size, event mix, and entry and exit page of every visitor session."""
+    return windows.session_summary(_routed(spark, base_dir))
+
+
 def approx_unique_users(spark: SparkSession, base_dir: str) -> DataFrame:
     return windows.approx_window_users(_routed(spark, base_dir))
 

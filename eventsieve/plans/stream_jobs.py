@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from eventsieve import session
 from eventsieve.functions.payload import decode_payload
-from eventsieve.operators.history import current_table
-from eventsieve.sources.aggregate_table import AggregateTable
 from eventsieve.sources.sinks import RAW_EVENT_COLUMNS
 from eventsieve.sources.tables import page_log
 from eventsieve.streaming import pipeline
@@ -30,18 +28,26 @@ def _outputs(spark: SparkSession, name: str) -> pipeline.StreamOutputs:
     return pipeline.StreamOutputs(session.run_dir(spark, name))
 
 
-def read_log_stream(spark: SparkSession, base_dir: str, starting: str = "earliest") -> DataFrame:
+def _from_position(log: DataFrame, spark: SparkSession, base_dir: str, starting: str | dict[int, int]) -> DataFrame:
+    """Records at or after a position: 'earliest', 'latest' or an offset per partition (others from their start)."""
+    if starting == "earliest":
+        return log
+    if starting == "latest":
+        ends = page_log(spark, base_dir).groupBy("partition").agg((F.max("offset") + 1).alias("from_offset"))
+        ends = session.cut_lineage(ends)  # fixed before the stream starts
+    else:
+        ends = spark.createDataFrame(list(starting.items()), "partition int, from_offset long")
+    return log.join(ends, "partition", "left").where("from_offset is null or offset >= from_offset").drop("from_offset")
+
+
+def read_log_stream(spark: SparkSession, base_dir: str, starting: str | dict[int, int] = "earliest") -> DataFrame:
     """The input topic as UTF-8 payload strings with their log coordinates.
 
     ``starting='latest'`` reads only records appended after the stream
     starts, which over a finished log is none.
     """
     out = _outputs(spark, "log-source")
-    log = _source(spark, base_dir)
-    if starting == "latest":
-        ends = page_log(spark, base_dir).groupBy("topic", "partition").agg(F.max("offset").alias("end"))
-        ends = session.cut_lineage(ends)  # fixed before the stream starts
-        log = log.join(ends, ["topic", "partition"], "left").where("end is null or offset > end")
+    log = _from_position(_source(spark, base_dir), spark, base_dir, starting)
     rows = log.select(
         "topic", "partition", "offset", "log_time", decode_payload(F.col("value")).alias("payload")
     )
@@ -56,22 +62,17 @@ def read_log_stream(spark: SparkSession, base_dir: str, starting: str = "earlies
     return spark.read.schema(rows.schema).parquet(f"{out.root}/payloads")
 
 
-def stream_quality_aggregation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run the streaming job over the whole log; the aggregate table it leaves behind.
+def stream_quality_aggregation(
+    spark: SparkSession, base_dir: str, starting: str | dict[int, int] = "earliest"
+) -> DataFrame:
+    """Run the streaming job over the log from a starting position; the aggregate table it leaves behind.
 
     Routing (the only parse) writes the routed table; dead letters and
     window counts stream from it, and the end of input closes open windows.
     """
     out = _outputs(spark, "stream-aggregation")
-    pipeline.start_routing(_source(spark, base_dir), out).awaitTermination()
-    routed = pipeline.routed_stream(spark, out)
-    letters = pipeline.start_dead_letters_from_routed(routed, out)
-    windows = pipeline.start_window_counts(routed, out, from_routed=True)
-    letters.awaitTermination()
-    windows.awaitTermination()
-    table = AggregateTable(spark, out.table)
-    pipeline.close_open_windows(table, pipeline.accepted_from_routed(spark, out))
-    return current_table(table.rows(), table.snapshots()).drop("commit_id")
+    pipeline.run_available(_from_position(_source(spark, base_dir), spark, base_dir, starting), out)
+    return pipeline.finish(spark, out).drop("commit_id")
 
 
 def dlq_stream_sink(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -93,4 +94,3 @@ def streaming_gate_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     out = _outputs(spark, "stream-gate-totals")
     pipeline.start_gate_totals(_source(spark, base_dir), out).awaitTermination()
     return pipeline.read_gate_totals(spark, out)
-

@@ -6,11 +6,14 @@ present. Every job accepts an explicit value.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventsieve import session
-from eventsieve.operators import history
+from eventsieve.operators import history, traffic
+from eventsieve.operators.lag import hour_ends
 from eventsieve.operators.routing import route
 from eventsieve.operators.watermark import late_events
 from eventsieve.operators.windows import aggregate_windows, windowed_events
@@ -141,26 +144,60 @@ def _log_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     return aggregate_windows(windowed_events(routed))
 
 
+def _hourly_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The log's window rows, each with the hour of its window end as ``batch``."""
+    hour = F.date_trunc("hour", F.col("window_end").cast("timestamp"))
+    return _log_windows(spark, base_dir).withColumn("batch", F.unix_seconds(hour).cast("bigint"))
+
+
+def _commit(table: aggregate_table.AggregateTable, batches: DataFrame) -> DataFrame:
+    now_ms = (_latest_ms(table.snapshots()) or 0) + 1
+    return aggregate_table.commit_batches(table, batches, run_key="log-windows", now_ms=now_ms)
+
+
 def aggregate_table_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append the log's window rows to a copy of the table, one commit per window-end hour."""
     table = _fresh_copy(spark, base_dir, "aggregate-sink")
-    batches = _log_windows(spark, base_dir).withColumn(
-        "batch", F.unix_seconds(F.date_trunc("hour", F.col("window_end").cast("timestamp"))).cast("bigint")
-    )
-    now_ms = (_latest_ms(table.snapshots()) or 0) + 1
-    new_rows = aggregate_table.commit_batches(table, batches, run_key="log-windows", now_ms=now_ms)
-    return new_rows.select(
-        "window_start", "window_end", "event_type", "country_code", "event_count", "unique_users", "event_date", "commit_id"
-    )
+    return _commit(table, _hourly_batches(spark, base_dir)).drop("processed_at")
+
+
+def compact_while_streaming(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Compact a copy of the table between its hourly commits, and commit a part of them twice.
+
+    The first third of the log's hours is committed before the rewrite, the
+    second before readers switch to it; then the first is committed again, as
+    after a lost acknowledgement. No row is lost or repeated.
+    """
+    table = _fresh_copy(spark, base_dir, "compact-streaming")
+    batches = session.cut_lineage(_hourly_batches(spark, base_dir))
+    first, last = batches.agg(F.min("batch"), F.max("batch")).first()
+    if first is not None:
+        third = F.floor((F.col("batch") - first) * 3 / (last - first + 1))
+        _commit(table, batches.where(third == 0))
+        layout = aggregate_table.rewrite(table)
+        _commit(table, batches.where(third == 1))
+        aggregate_table.switch_layout(table, layout)
+        _commit(table, batches.where(third == 0))
+        _commit(table, batches.where(third == 2))
+    return history.current_table(table.rows(), table.snapshots()).drop("processed_at")
 
 
 def aggregate_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge the log's window rows into the current table: one row per key, new values win."""
+    """Merge the log's window rows into a copy of the table, as one new snapshot: one row per key, new values win."""
+    table = _fresh_copy(spark, base_dir, "aggregate-upsert")
+    snaps = table.snapshots()
+    commit = uuid.uuid4().int >> 65
+    merged = history.upsert(table.current(), snaps, _log_windows(spark, base_dir), F.lit(commit))
+    table.replace(merged, commit, (_latest_ms(snaps) or 0) + 1)
+    return table.current().drop("processed_at")
+
+
+def hourly_traffic_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events per hour and type over the log's span, against the same hour of the four weeks before."""
     rows, snaps = _inputs(spark, base_dir)
-    fresh = _log_windows(spark, base_dir)
-    new_commit = F.xxhash64(F.lit("upsert:log-windows")).alias("commit_id")
-    merged = history.upsert(history.current_table(rows, snaps), snaps, fresh, new_commit)
-    return merged
+    merged = history.upsert(history.current_table(rows, snaps), snaps, _log_windows(spark, base_dir), F.lit(0))
+    hours = hour_ends(page_log(spark, base_dir)).select((F.col("hour_end") - F.expr("INTERVAL 1 HOUR")).alias("hour_start"))
+    return traffic.hourly_baseline(merged, hours)
 
 
 def compact_table(spark: SparkSession, base_dir: str, target_file_bytes: int = aggregate_table.TARGET_FILE_BYTES) -> DataFrame:

@@ -93,12 +93,13 @@ RAW_EVENT_COLUMNS = [
 OPTIONAL_COLUMNS = {"user_id", "duration_ms", "extra"}
 
 
-def write_raw_events(rows: DataFrame, out_dir: str) -> DataFrame:
+def write_raw_events(rows: DataFrame, out_dir: str, load: str = "log") -> DataFrame:
     """Write typed accepted events to the raw table, partitioned by ingestion day and type.
 
-    ``rows`` holds whole ingestion days: the days and types it has are replaced, so a
-    rerun leaves one copy of every event, and all other partitions stay. A row
-    without a required value ends the write.
+    Every ``load`` has a folder of its own in the table. ``rows`` holds its whole
+    ingestion days: the days and types it has are replaced, so a rerun leaves one
+    copy of every event, and all other partitions and loads stay. A row without a
+    required value ends the write.
     """
     columns = []
     for field in rows.select(*RAW_EVENT_COLUMNS).schema:
@@ -108,5 +109,5 @@ def write_raw_events(rows: DataFrame, out_dir: str) -> DataFrame:
             # The last branch is never reached; it tells Spark that the column has no nulls.
             column = F.coalesce(column, missing, F.lit(0 if field.name == "timestamp_ms" else "1970-01-01").cast(field.dataType))
         columns.append(column.alias(field.name))
-    overwrite_partitions(rows.select(*columns), out_dir, "ingested_day", "event_type")
+    overwrite_partitions(rows.select(*columns), f"{out_dir}/load={load}", "ingested_day", "event_type")
     return rows.sparkSession.read.parquet(out_dir).select(*RAW_EVENT_COLUMNS)

@@ -31,9 +31,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventsieve.functions.columns import iso_utc, utc_wall_time, window_start_ms
+from eventsieve.operators.history import current_table
 from eventsieve.operators.routing import dead_letter, gate_metrics, raw_event_rows, route
 from eventsieve.operators.windows import user_key
-from eventsieve.settings import WATERMARK_DELAY_MS, WINDOW_MS
+from eventsieve.settings import DLQ_TOPIC, WATERMARK_DELAY_MS, WINDOW_MS
 from eventsieve.sources.aggregate_table import AggregateTable, path_exists
 from eventsieve.sources.tables import PAGE_LOG_SCHEMA
 
@@ -46,20 +47,14 @@ def log_stream(
     folder: str,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
-    spread: bool = False,
 ) -> DataFrame:
-    """The input log as a stream of files landing in ``folder`` (Kafka's column names).
-
-    ``spread`` round-robins each trigger's records over all cores before the
-    parse, for feeds that land few large files per trigger.
-    """
+    """The input log as a stream of files landing in ``folder`` (Kafka's column names)."""
     reader = spark.readStream.schema(PAGE_LOG_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(folder)
-    return stream.repartition(spark.sparkContext.defaultParallelism) if spread else stream
+    return reader.parquet(folder)
 
 
 def kafka_log_stream(spark: SparkSession, bootstrap_servers: str, topic: str, starting_offsets: str = "latest") -> DataFrame:
@@ -194,6 +189,30 @@ def start_dead_letters_from_routed(
     return _trigger(writer, available_now, interval).start()
 
 
+def start_dead_letters_to_topic(
+    routed: DataFrame,
+    out: StreamOutputs,
+    bootstrap_servers: str,
+    topic: str = DLQ_TOPIC,
+    available_now: bool = True,
+    interval: str = "60 seconds",
+) -> StreamingQuery:
+    """Dead letters from the routed stream to a Kafka topic, one JSON string per rejected record.
+
+    Needs the Kafka connector on the classpath. A retried trigger can send a letter again.
+    """
+    letters = routed.where(~F.col("passed")).select(
+        dead_letter(F.col("text"), F.col("reason"), iso_utc(F.current_timestamp())).alias("value")
+    )
+    writer = (
+        letters.writeStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("topic", topic)
+        .option("checkpointLocation", out.checkpoint("dead_letters_topic"))
+    )
+    return _trigger(writer, available_now, interval).start()
+
+
 def start_raw_landing(log: DataFrame, out: StreamOutputs, available_now: bool = True, interval: str = "60 seconds") -> StreamingQuery:
     """Accepted events into the raw table, partitioned by ingestion day and type (file sink)."""
     rows = raw_event_rows(route(log))
@@ -374,11 +393,12 @@ def close_open_windows(
     delay; windows ending after it were never emitted, and none of their rows
     can have been dropped as late, so they are counted from the input.
     """
-    events = accepted.select(
-        F.unix_millis("event_time").alias("ts"), "event_type", "country_code", "user"
-    ).withColumn("ws_ms", window_start_ms(F.col("ts"), size_ms))
-    final_mark = events.agg((F.max("ts") - delay_ms).alias("_mark"))
-    still_open = events.join(final_mark, F.col("ws_ms") + size_ms > F.col("_mark"))
+    highest = accepted.agg(F.unix_millis(F.max("event_time"))).first()[0] or 0
+    # The first window still open holds the final watermark; a plain bound reaches the file scan.
+    mark = highest - delay_ms
+    still_open = accepted.where(F.col("event_time") >= F.timestamp_millis(F.lit(mark - mark % size_ms))).withColumn(
+        "ws_ms", window_start_ms(F.unix_millis("event_time"), size_ms)
+    )
     rows = still_open.groupBy("ws_ms", "event_type", "country_code").agg(
         F.count(F.lit(1)).alias("event_count"), F.count_distinct("user").alias("unique_users")
     ).select(
@@ -392,6 +412,23 @@ def close_open_windows(
     commit_window_batch(table, rows, END_OF_INPUT_BATCH, run_key)
 
 
+def run_available(log: DataFrame, out: StreamOutputs) -> None:
+    """Run the job over what has arrived since its checkpoint: route, then dead letters and window counts."""
+    start_routing(log, out).awaitTermination()
+    routed = routed_stream(log.sparkSession, out)
+    letters = start_dead_letters_from_routed(routed, out)
+    windows = start_window_counts(routed, out, from_routed=True)
+    letters.awaitTermination()
+    windows.awaitTermination()
+
+
+def finish(spark: SparkSession, out: StreamOutputs) -> DataFrame:
+    """End of input: close the open windows and return the aggregate table."""
+    table = AggregateTable(spark, out.table)
+    close_open_windows(table, accepted_from_routed(spark, out))
+    return current_table(table.rows(), table.snapshots())
+
+
 def accepted_from_log(log: DataFrame) -> DataFrame:
     """Accepted events of a finished log, in the shape ``close_open_windows`` takes."""
     return routed_records(log).where(F.col("passed")).select("event_time", "event_type", "country_code", "user")
