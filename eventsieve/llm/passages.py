@@ -1,15 +1,17 @@
 """Repeated passages across documents, by chaining shared word seeds.
 
-1. Seeds: of every ``SPREAD`` consecutive runs of ``SEED_WORDS`` words the one
-   with the smallest hash is kept, so any equal stretch of
-   ``SEED_WORDS + SPREAD - 1`` words shares a seed.
+1. Seeds are runs of ``SEED_WORDS`` words. A run is kept if its smallest word code is its first
+   or last one. That depends on the run alone, so edits around it don't matter, and
+   keeps about a fifth of all runs.
 2. Every seed is matched with its first occurrence (smallest id) in another
    document. A passage in thousands of documents thus gives as many matches as it
    has copies, never all pairs.
-3. The matches of a document pair are chained in the order of both documents; the
-   best predecessor under a linear gap cost comes from a Fenwick tree.
+3. The matches of a document pair are joined to runs, and those chained in the order
+   of both documents; the best predecessor under a linear gap cost comes from a
+   Fenwick tree.
 4. Chains are aligned on the words of both documents: gaps are aligned from both
-   sides and the ends extended, which finds passages with edits in them.
+   sides and the ends extended. The longest parts of a chain that agree well enough
+   are its passages, so other text between two passages never hides them.
 """
 
 from __future__ import annotations
@@ -26,10 +28,12 @@ from pyspark.sql import types as T
 from eventsieve.llm.corpus import split_words, stored, text_bytes
 
 SEED_WORDS = 10
-SPREAD = 12
-#: Cost of each word between two matches, and the most words in a row that an alignment may fail on.
+#: Cost of each word between two runs, and the most words in a row that an alignment may fail on at its ends.
 GAP_COST = 0.1
 GIVE_UP = 12
+#: Bytes of text whose seeds are matched together, and words a task reads before it hands their seeds on.
+PART_BYTES = 16_000_000
+BLOCK_WORDS = 4_000_000
 
 
 def word_codes(text: bytes) -> np.ndarray:
@@ -41,50 +45,74 @@ def seeds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and word positions of a text's seeds; none if it is shorter than one."""
     count = len(codes) - SEED_WORDS + 1
     if count < 1:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    runs = np.zeros(count, dtype=np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    mixed = codes * np.uint32(0x9E3779B1)
+    inner = mixed[1 : count + 1]
+    for k in range(2, SEED_WORDS - 1):
+        inner = np.minimum(inner, mixed[k : k + count])
+    at = np.flatnonzero(np.minimum(mixed[:count], mixed[SEED_WORDS - 1 :]) <= inner)
+    runs = np.zeros(len(at), dtype=np.uint64)
     for k in range(SEED_WORDS):
-        runs = runs * np.uint64(0x9E3779B97F4A7C15) + codes[k : k + count]
+        runs = runs * np.uint64(0x9E3779B97F4A7C15) + codes[at + k]
     runs ^= runs >> np.uint64(31)
     runs *= np.uint64(0xBF58476D1CE4E5B9)
     runs ^= runs >> np.uint64(29)
-    windows = np.lib.stride_tricks.sliding_window_view(runs, min(SPREAD, count))
-    at = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-    return runs[at].view(np.int64), at
+    return runs, at
 
 
-def chains(here: np.ndarray, there: np.ndarray) -> list[np.ndarray]:
-    """Collinear chains of matched positions, best first; each match belongs to one chain at most.
+def joined(here: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of matches that are equally far apart in both documents: their starts in both and their lengths in words."""
+    shift = here - there
+    order = np.lexsort((here, shift))
+    here, there, shift = here[order], there[order], shift[order]
+    new = np.r_[True, (np.diff(shift) != 0) | (np.diff(here) > SEED_WORDS + GIVE_UP)]
+    first = np.flatnonzero(new)
+    last = np.r_[first[1:], len(here)] - 1
+    order = np.lexsort((there[first], here[first]))
+    first, last = first[order], last[order]
+    return here[first], there[first], here[last] - here[first] + SEED_WORDS
 
-    ``here`` is ascending. A chain's score is its matched words less the gap cost
-    of the words between its matches in both documents.
+
+def chains(here: np.ndarray, there: np.ndarray, length: np.ndarray) -> list[np.ndarray]:
+    """Collinear chains of runs, best first; each run belongs to one chain at most.
+
+    ``here`` is ascending. A chain's score is the words of its runs less the gap
+    cost of the words between them in both documents. Runs may overlap by less than a seed.
     """
-    ranks = np.unique(there, return_inverse=True)[1] + 1
-    size = int(ranks.max())
+    if len(here) == 1:
+        return [np.zeros(1, dtype=np.int64)]
+    tails = there + length - SEED_WORDS
+    values = np.unique(tails)
+    size = len(values)
+    ranks = (np.searchsorted(values, tails) + 1).tolist()
+    reach = np.searchsorted(values, there).tolist()
     tree: list[tuple[float, int]] = [(-np.inf, -1)] * (size + 1)
-    score = [0.0] * len(here)
-    before = [-1] * len(here)
-    spots = (GAP_COST * (here + there)).tolist()
-    last, last_at, group = -1, 0, here.tolist()
-    ranks = ranks.tolist()
+    words = length.tolist()
+    score = [float(n) for n in words]
+    before = [-1] * len(words)
+    starts = (GAP_COST * (here + there)).tolist()
+    ends = (GAP_COST * (here + there + 2 * length)).tolist()
+    lasts = here + length - SEED_WORDS
+    ended = np.argsort(lasts, kind="stable").tolist()
+    lasts, group, done = lasts.tolist(), here.tolist(), 0
     for i in range(len(group)):
-        if group[i] != last:
-            # Matches at one position can't follow each other: they enter the tree together.
-            for j in range(last_at, i):
-                entry, r = (score[j] + spots[j], j), ranks[j]
-                while r <= size:
-                    if tree[r] < entry:
-                        tree[r] = entry
-                    r += r & -r
-            last, last_at = group[i], i
-        best, r = (-np.inf, -1), ranks[i] - 1
+        while lasts[ended[done]] < group[i]:
+            j = ended[done]
+            entry, r = (score[j] + ends[j], j), ranks[j]
+            while r <= size:
+                if tree[r] < entry:
+                    tree[r] = entry
+                r += r & -r
+            done += 1
+        best, r = (-np.inf, -1), reach[i]
         while r:
             if tree[r] > best:
                 best = tree[r]
             r -= r & -r
-        gain = best[0] - spots[i] + 2 * GAP_COST * SEED_WORDS
-        score[i] = SEED_WORDS + max(0.0, gain)
-        before[i] = best[1] if gain > 0 else -1
+        gain = best[0] - starts[i]
+        if gain > 0:
+            score[i] += gain
+            before[i] = best[1]
     used = [False] * len(group)
     found = []
     for end in np.argsort(-np.array(score), kind="stable").tolist():
@@ -98,39 +126,83 @@ def chains(here: np.ndarray, there: np.ndarray) -> list[np.ndarray]:
     return found
 
 
-def stretch(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
-    """How far two texts can be read together from their start, and how many words agree on the way.
+def stretch(a: np.ndarray, b: np.ndarray) -> int:
+    """How far two texts can be read together from their start.
 
-    Reading ends at the last agreeing word before ``GIVE_UP`` words in a row differ.
+    Reading ends before ``GIVE_UP`` words in a row differ, where agreeing words outnumber the others most.
     """
     n = min(len(a), len(b))
-    same = np.flatnonzero(a[:n] == b[:n])
-    if not len(same):
-        return 0, 0
-    breaks = np.flatnonzero(np.diff(same, prepend=-1) > GIVE_UP)
-    agreed = int(breaks[0]) if len(breaks) else len(same)
-    return (int(same[agreed - 1]) + 1, agreed) if agreed else (0, 0)
-
-
-def align(a: np.ndarray, b: np.ndarray, here: np.ndarray, there: np.ndarray) -> tuple[int, int, int, int, float]:
-    """The passage around a chain: its span in both texts and the share of its words that agree."""
-    left, agreed = stretch(a[: here[0]][::-1], b[: there[0]][::-1])
-    start, start_there = int(here[0]) - left, int(there[0]) - left
-    at, at_there = int(here[0]), int(there[0])
-    for i, j in zip(here.tolist(), there.tolist()):
-        if i > at or j > at_there:
-            gap, gap_there = a[at : max(i, at)], b[at_there : max(j, at_there)]
-            n = min(len(gap), len(gap_there))
-            head = gap[:n] == gap_there[:n]
-            tail = gap[len(gap) - n :] == gap_there[len(gap_there) - n :]
-            cut = int(np.argmax(np.r_[0, np.cumsum(head)] + np.r_[np.cumsum(tail[::-1])[::-1], 0])) if n else 0
-            agreed += int(head[:cut].sum() + tail[cut:].sum())
-        new = min(i + SEED_WORDS - max(i, at), j + SEED_WORDS - max(j, at_there))
-        agreed += max(new, 0)
-        at, at_there = max(at, i + SEED_WORDS), max(at_there, j + SEED_WORDS)
-    right, more = stretch(a[at:], b[at_there:])
-    end, end_there = at + right, at_there + right
-    return start, end, start_there, end_there, (agreed + more) / max(end - start, end_there - start_there)
+    stop = min(n, 256)
+    while True:
+        same = a[:stop] == b[:stop]
+        hits = np.flatnonzero(same)
+        breaks = np.flatnonzero(np.diff(hits, prepend=-1, append=stop) > GIVE_UP)
+        if len(breaks) or stop == n:
+            break
+        stop = min(n, 4 * stop)
+    read = int(np.r_[-1, hits][breaks[0]]) + 1 if len(breaks) else stop
+    return int(np.argmax(np.r_[0, np.cumsum(np.where(same[:read], 1, -1))]))
+
+
+def align(
+    a: np.ndarray, b: np.ndarray, here: np.ndarray, there: np.ndarray, length: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words around a chain side by side: their places in both texts, and whether they agree.
+
+    Where one text has more words than the other, the other's place stands still.
+    """
+    left = stretch(a[: here[0]][::-1], b[: there[0]][::-1])
+    at, at_there = int(here[0]) - left, int(there[0]) - left
+    places, places_there, same = [], [], []
+
+    def together(n: int) -> None:
+        nonlocal at, at_there
+        places.append(np.arange(at, at + n))
+        places_there.append(np.arange(at_there, at_there + n))
+        same.append(a[at : at + n] == b[at_there : at_there + n])
+        at, at_there = at + n, at_there + n
+
+    together(left)
+    for i, j, n in zip(here.tolist(), there.tolist(), length.tolist()):
+        overlap = max(at - i, at_there - j, 0)
+        i, j, n = i + overlap, j + overlap, n - overlap
+        gap, gap_there = a[at:i], b[at_there:j]
+        short = min(len(gap), len(gap_there))
+        head = gap[:short] == gap_there[:short]
+        tail = gap[len(gap) - short :] == gap_there[len(gap_there) - short :]
+        cut = int(np.argmax(np.r_[0, np.cumsum(head)] + np.r_[np.cumsum(tail[::-1])[::-1], 0]))
+        together(cut)
+        more, more_there = len(gap) - short, len(gap_there) - short
+        if more or more_there:
+            places.append(np.arange(at, at + more) if more else np.full(more_there, at))
+            places_there.append(np.arange(at_there, at_there + more_there) if more_there else np.full(more, at_there))
+            same.append(np.zeros(more + more_there, dtype=bool))
+            at, at_there = at + more, at_there + more_there
+        together(short - cut + n)
+    together(stretch(a[at:], b[at_there:]))
+    return np.concatenate(places), np.concatenate(places_there), np.concatenate(same)
+
+
+def agreeing(same: np.ndarray, min_words: int, min_agreement: float) -> list[tuple[int, int]]:
+    """The longest part of an alignment that agrees well enough, then the longest ones on both sides of it, and so on."""
+    found, left = [], [(0, len(same))]
+    while left:
+        low, high = left.pop()
+        if high - low < min_words:
+            continue
+        # A part agrees well enough if this sum is no lower at its end than at its start.
+        level = np.r_[0.0, np.cumsum(same[low:high] - min_agreement)]
+        start = np.searchsorted(-np.minimum.accumulate(level), -level - 1e-6)
+        size = np.arange(len(level)) - start
+        end = int(size.argmax())
+        if size[end] < min_words:
+            continue
+        start, end = low + int(start[end]), low + end
+        left += [(low, start), (end, high)]
+        hits = np.flatnonzero(same[start:end])
+        start, end = start + int(hits[0]), start + int(hits[-1]) + 1
+        found.append((start, end))
+    return sorted(found)
 
 
 def repeated_passages(
@@ -153,32 +225,64 @@ def repeated_passages(
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), text_bytes(text_col).alias("text")).where("id is not null")
 
+    spark = docs.sparkSession
+    size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + size // PART_BYTES)
+
     def find_seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[tuple] = []
+        words = 0
         for batch in batches:
-            found = [seeds(word_codes(text)) for text in batch["text"]]
-            lengths = [len(at) for _, at in found]
-            if sum(lengths):
-                yield pd.DataFrame(
-                    {
-                        "seed": np.concatenate([h for h, _ in found]),
-                        "id": np.repeat(batch["id"].to_numpy(), lengths),
-                        "at": np.concatenate([at for _, at in found]).astype(np.int32),
-                    }
-                )
-
-    occurrences = texts.mapInPandas(find_seeds, f"seed long, id {kind}, at int")
-    firsts = (
-        occurrences.groupBy("seed")
-        .agg(F.min(F.struct("id", "at")).alias("first"), F.max("id").alias("last_id"))
-        .where("first.id <> last_id")
-        .select(F.col("seed").alias("first_seed"), F.col("first.id").alias("first_id"), F.col("first.at").alias("first_at"))
+            for doc, text in zip(batch["id"], batch["text"]):
+                codes = word_codes(text)
+                held.append((doc, *seeds(codes)))
+                words += len(codes)
+                if words > BLOCK_WORDS:
+                    yield dealt(held)
+                    held, words = [], 0
+        if held:
+            yield dealt(held)
+
+    def dealt(held: list[tuple]) -> pd.DataFrame:
+        """Seeds of many documents, one row per part: 48 bits of each hash, its place, and how many are from which document."""
+        hashes, at = np.concatenate([h for _, h, _ in held]), np.concatenate([p for _, _, p in held]).astype(np.uint32)
+        doc = np.repeat(np.arange(len(held)), [len(h) for _, h, _ in held])
+        part = ((hashes >> np.uint64(48)) * np.uint64(parts) >> np.uint64(16)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        hashes, at, doc, part = hashes[order], at[order], doc[order], part[order]
+        bounds = np.r_[np.flatnonzero(np.diff(part, prepend=-1)), len(part)]
+        rows = []
+        for a, b in zip(bounds[:-1], bounds[1:]):
+            own, counts = np.unique(doc[a:b], return_counts=True)
+            short = hashes[a:b].view(np.uint16).reshape(-1, 4)[:, :3]
+            rows.append((int(part[a]), [held[d][0] for d in own], counts.astype(np.int32), short.tobytes(), at[a:b].tobytes()))
+        return pd.DataFrame(rows, columns=["part", "ids", "counts", "seeds", "places"])
+
+    def match(held: pd.DataFrame) -> pd.DataFrame:
+        """Every seed of a part that an earlier document has too, with its first occurrence."""
+        short = np.frombuffer(b"".join(held["seeds"]), np.uint16).reshape(-1, 3)
+        seed = np.zeros((len(short), 4), np.uint16)
+        seed[:, :3] = short
+        seed = seed.view(np.uint64).ravel()
+        at = np.frombuffer(b"".join(held["places"]), np.uint32).astype(np.int32)
+        names, doc = np.unique(np.concatenate(held["ids"].to_list()), return_inverse=True)
+        doc = np.repeat(doc, np.concatenate(held["counts"].to_list()))
+        order = np.lexsort((at, doc, seed))
+        seed, at, doc = seed[order], at[order], doc[order]
+        starts = np.flatnonzero(np.r_[True, seed[1:] != seed[:-1]])
+        first = np.repeat(starts, np.diff(np.r_[starts, len(seed)]))
+        later = doc != doc[first]
+        first = first[later]
+        return pd.DataFrame({"id": names[doc[later]], "first_id": names[doc[first]], "at": at[later], "first_at": at[first]})
+
+    dealt_seeds = texts.mapInPandas(
+        find_seeds, f"part int, ids array<{kind}>, counts array<int>, seeds binary, places binary"
     )
     matches = (
-        occurrences.join(firsts, F.col("seed") == F.col("first_seed"))
-        .where("id <> first_id")
-        .select("id", "first_id", "at", "first_at")
+        dealt_seeds.groupBy("part")
+        .applyInPandas(match, f"id {kind}, first_id {kind}, at int, first_at int")
         .repartition("id", "first_id")
-        .sortWithinPartitions("id", "first_id", "at", "first_at")
+        .sortWithinPartitions("id", "first_id")
     )
 
     def chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -197,13 +301,19 @@ def repeated_passages(
         at, first_at = rows["at"].to_numpy(np.int64), rows["first_at"].to_numpy(np.int64)
         found = []
         for a, b in zip(bounds[:-1], bounds[1:]):
-            order = chains(at[a:b], first_at[a:b])
-            pair = rows["id"].iloc[a], rows["first_id"].iloc[a]
-            found.append((*pair, [at[a:b][c].tolist() for c in order], [first_at[a:b][c].tolist() for c in order]))
-        return pd.DataFrame(found, columns=["id", "first_id", "at", "first_at"])
+            runs = joined(at[a:b], first_at[a:b])
+            # A single seed is a turn of phrase; passages have several.
+            order = [c for c in chains(*runs) if len(c) > 1 or runs[2][c[0]] > SEED_WORDS]
+            if order:
+                pair = rows["id"].iloc[a], rows["first_id"].iloc[a]
+                found.append((*pair, *[[v[c].tolist() for c in order] for v in runs]))
+        return pd.DataFrame(found, columns=["id", "first_id", "at", "first_at", "lengths"])
 
+    runs_type = "array<array<int>>"
     chained = stored(
-        matches.mapInPandas(chain, f"id {kind}, first_id {kind}, at array<array<int>>, first_at array<array<int>>"),
+        matches.mapInPandas(
+            chain, f"id {kind}, first_id {kind}, at {runs_type}, first_at {runs_type}, lengths {runs_type}"
+        ),
         "passage-chains",
     )
 
@@ -216,9 +326,9 @@ def repeated_passages(
     coded = texts.select(F.col("id").alias("key"), short_codes("text").alias("codes"))
     both = (
         chained.join(coded, F.col("id") == F.col("key"))
-        .select("id", "first_id", "at", "first_at", "codes")
+        .select("id", "first_id", "at", "first_at", "lengths", "codes")
         .join(coded.withColumnRenamed("codes", "first_codes"), F.col("first_id") == F.col("key"))
-        .select("id", "first_id", "at", "first_at", "codes", "first_codes")
+        .select("id", "first_id", "at", "first_at", "lengths", "codes", "first_codes")
     )
 
     def align_chains(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -227,13 +337,17 @@ def repeated_passages(
             for row in batch.itertuples(index=False):
                 a, b = np.frombuffer(row.codes, np.uint16), np.frombuffer(row.first_codes, np.uint16)
                 spans: list[tuple[int, int]] = []
-                for here, there in zip(row.at, row.first_at):
-                    if any(s <= here[0] and here[-1] + SEED_WORDS <= e for s, e in spans):
+                for here, there, length in zip(row.at, row.first_at, row.lengths):
+                    if any(s <= here[0] and here[-1] + length[-1] <= e for s, e in spans):
                         continue  # the same words, found again further on in the earlier document
-                    start, end, first_start, first_end, agreement = align(a, b, here, there)
-                    if end - start >= min_words and agreement >= min_agreement:
-                        spans.append((start, end))
-                        found.append((row.id, start, end, row.first_id, first_start, first_end, agreement))
+                    places, first_places, same = align(a, b, here, there, length)
+                    for low, high in agreeing(same, min_words, min_agreement):
+                        start, end = int(places[low]), int(places[high - 1]) + 1
+                        first_start, first_end = int(first_places[low]), int(first_places[high - 1]) + 1
+                        if end - start >= min_words:
+                            spans.append((start, end))
+                            agreement = float(same[low:high].sum() / max(end - start, first_end - first_start))
+                            found.append((row.id, start, end, row.first_id, first_start, first_end, agreement))
             yield pd.DataFrame(found, columns=["id", "start", "end", "first_id", "first_start", "first_end", "agreement"])
 
     passages = both.mapInPandas(

@@ -103,6 +103,16 @@ def test_passages_with_edits_are_found(docs):
     assert passages.repeated_passages(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("between", [40, 100, 200])
+def test_two_passages_with_other_text_between_are_both_found(spark, between):
+    rng = random.Random(between)
+    header, footer = sentence(rng, 60), sentence(rng, 60)
+    pages = [(k, " ".join(header + sentence(rng, between) + footer)) for k in (1, 2)]
+    found = passages.repeated_passages(spark.createDataFrame(pages, "doc_id long, text string")).collect()
+    second = 60 + between
+    assert {(r.start, r.end, r.first_start, r.first_end) for r in found} == {(0, 60, 0, 60), (second, second + 60, second, second + 60)}
+
+
 def test_water_filling_and_mixture(docs):
     targets = mixing.water_fill({"a": 100, "b": 10, None: 50}, {"a": 3, "b": 1, None: 2}, 240, 2.0)
     assert targets == {"a": 132.0, "b": 20.0, None: 88.0}
