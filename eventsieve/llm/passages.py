@@ -1,8 +1,9 @@
 """Repeated passages across documents, by chaining shared word seeds.
 
-1. Seeds are runs of ``SEED_WORDS`` words. A run is kept if its smallest word code is its first
+1. Seeds are runs of ``SEED_WORDS`` words, short enough to lie between the edits of
+   a passage that agrees to 80%. A run is kept if its smallest word code is its first
    or last one. That depends on the run alone, so edits around it don't matter, and
-   keeps about a fifth of all runs.
+   keeps about half of all runs.
 2. Every seed is matched with its first occurrence (smallest id) in another
    document. A passage in thousands of documents thus gives as many matches as it
    has copies, never all pairs.
@@ -27,7 +28,7 @@ from pyspark.sql import types as T
 
 from eventsieve.llm.corpus import split_words, stored, text_bytes
 
-SEED_WORDS = 10
+SEED_WORDS = 4
 #: Cost of each word between two runs, and the most words in a row that an alignment may fail on at its ends.
 GAP_COST = 0.1
 GIVE_UP = 12
@@ -129,7 +130,7 @@ def chains(here: np.ndarray, there: np.ndarray, length: np.ndarray) -> list[np.n
 def stretch(a: np.ndarray, b: np.ndarray) -> int:
     """How far two texts can be read together from their start.
 
-    Reading ends before ``GIVE_UP`` words in a row differ, where agreeing words outnumber the others most.
+    Reading ends before ``GIVE_UP`` words in a row differ, at the best place to stop if an agreeing word makes up for two others.
     """
     n = min(len(a), len(b))
     stop = min(n, 256)
@@ -141,7 +142,7 @@ def stretch(a: np.ndarray, b: np.ndarray) -> int:
             break
         stop = min(n, 4 * stop)
     read = int(np.r_[-1, hits][breaks[0]]) + 1 if len(breaks) else stop
-    return int(np.argmax(np.r_[0, np.cumsum(np.where(same[:read], 1, -1))]))
+    return int(np.argmax(np.r_[0, np.cumsum(np.where(same[:read], 2, -1))]))
 
 
 def align(

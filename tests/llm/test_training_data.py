@@ -113,6 +113,21 @@ def test_two_passages_with_other_text_between_are_both_found(spark, between):
     assert {(r.start, r.end, r.first_start, r.first_end) for r in found} == {(0, 60, 0, 60), (second, second + 60, second, second + 60)}
 
 
+@pytest.mark.parametrize("edited", [3, 6, 12])
+def test_passages_with_many_edits_are_found(spark, edited):
+    rng = random.Random(edited)
+    pages = []
+    for k in range(0, 200, 2):
+        passage = sentence(rng, 60)
+        changed = list(passage)
+        for at in rng.sample(range(60), edited):
+            changed[at] = "edit"
+        pages += [(k, " ".join(sentence(rng, 30) + passage)), (k + 1, " ".join(changed + sentence(rng, 30)))]
+    pages.append((200, " ".join(w if n % 10 else "edit" for n, w in enumerate(pages[0][1].split()[30:]))))
+    found = {(r.doc_id, r.first_id) for r in passages.repeated_passages(spark.createDataFrame(pages, "doc_id long, text string")).collect()}
+    assert (200, 0) in found and len(found & {(k + 1, k) for k in range(0, 200, 2)}) >= 98
+
+
 def test_water_filling_and_mixture(docs):
     targets = mixing.water_fill({"a": 100, "b": 10, None: 50}, {"a": 3, "b": 1, None: 2}, 240, 2.0)
     assert targets == {"a": 132.0, "b": 20.0, None: 88.0}
