@@ -17,9 +17,10 @@ not depend on the input:
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pandas as pd
@@ -37,10 +38,18 @@ BLOCK_TOKENS = 4_000_000
 
 @cache
 def encoder(rank_file: str) -> tiktoken.Encoding:
-    """A byte-level BPE encoder from a file of base64 tokens and their ids."""
+    """A byte-level BPE encoder from a file of base64 tokens and their ids.
+
+    The tokens that the vocabulary adds to them, such as the end of a text, are in the JSON file of the same name, if any.
+    """
     with open(rank_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    added: dict[str, int] = {}
+    vocabulary = os.path.splitext(rank_file)[0] + ".json"
+    if os.path.exists(vocabulary):
+        with open(vocabulary, encoding="utf-8") as file:
+            added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 def balance(lengths: np.ndarray, capacity: int, linear: float, quadratic: float) -> list[tuple[int, int, int, int]]:
@@ -115,7 +124,7 @@ def pack_sequences(
     )
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(rank_file).encode_ordinary
+        encode = partial(encoder(rank_file).encode, allowed_special="all")
         first = TaskContext.get().partitionId() << 33
         keys: list = []
         ids: list[np.ndarray] = []

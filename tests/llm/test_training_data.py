@@ -67,6 +67,16 @@ def test_packing_keeps_every_id_once(docs):
     assert packing.pack_sequences(docs.limit(0), rank_file).count() == 0
 
 
+def test_packing_knows_the_added_tokens(spark):
+    # Made up for the test: a text that quotes the vocabulary's end token.
+    text = "first<|endoftext|> second"
+    rank_file = packing.rank_file()
+    tokenizer = Tokenizer.from_file(os.path.join(os.path.dirname(rank_file), "byte_bpe_50k.json"))
+    piece = packing.pack_sequences(spark.createDataFrame([(1, text)], "doc_id long, text string"), rank_file).first()
+    ids = np.frombuffer(piece.ids, "<u4").tolist()
+    assert 50256 in ids and ids == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+
+
 def test_simhash_groups_equal_all_pairs(spark, docs, monkeypatch):
     rng = random.Random(1)
     prints = [rng.getrandbits(64) for _ in range(40)]
