@@ -6,6 +6,7 @@ neighbouring ones it most likely missed its neighbours to: a perturbation's
 expected success falls with the summed squared distances from the query to the
 interval borders it crosses, so perturbations are visited in that order. The
 candidates of all tables are merged and ranked by their exact inner product.
+Queries that found too few go on to further buckets, in the end to all of them.
 
 The largest inner product becomes the smallest distance when data vectors get one
 more component that gives them all the same length, and queries a zero.
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -25,6 +27,8 @@ from eventsieve.llm.corpus import stored
 from eventsieve.llm.vectors import BLOCK_ROWS, best, matrix, ranked, usable
 
 TABLES, HASHES, WIDTH, PROBES = 6, 8, 2.5, 60
+#: How many times as many buckets a query visits if the first ones held too few vectors.
+MORE = 16
 
 
 def perturbations(offsets: np.ndarray, count: int) -> list[tuple[int, ...]]:
@@ -62,7 +66,7 @@ def search(
     """(query_id, rank, id, score): the ``k`` nearest found for each query, itself left out.
 
     Null and zero vectors and those with null or non-finite components take no
-    part, nor do vectors shorter than the longest. Equal scores go to smaller
+    part. Vectors are compared with those of their own length. Equal scores go to smaller
     ids; rows that repeat an id count once. Fewer candidates than ``k`` are all
     returned; empty tables give no rows. ``queries`` has the columns of
     ``vectors``; others are ignored.
@@ -75,32 +79,39 @@ def search(
 
     data = clean(vectors)
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
-    rows, size, longest = data.agg(F.count("*"), F.max(F.size("vector")), F.max(length)).first()
+    sizes = data.groupBy(F.size("vector")).agg(F.count("*"), F.max(length)).collect()
+    rows, longest = sum(r[1] for r in sizes), {r[0]: r[2] for r in sizes}
     if not rows:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, id long, score double")
-    random = np.random.default_rng(seed)
-    lines = random.standard_normal((TABLES, HASHES, size + 1))
-    shifts = random.uniform(0, 1, (TABLES, HASHES))
-    mixers = random.integers(1, 1 << 62, (HASHES,), dtype=np.int64) | 1
+
+    def draw(size: int) -> tuple[np.ndarray, np.ndarray]:
+        random = np.random.default_rng(seed)
+        return random.standard_normal((TABLES, HASHES, size + 1)), random.uniform(0, 1, (TABLES, HASHES))
+
+    projections = {size: draw(size) for size in longest}
+    mixers = np.random.default_rng(seed).integers(1, 1 << 62, (HASHES,), dtype=np.int64) | 1
 
     def places(points: np.ndarray, table: int) -> np.ndarray:
+        lines, shifts = projections[points.shape[1] - 1]
         return points @ lines[table].T / WIDTH + shifts[table]
 
     def bucket(intervals: np.ndarray) -> np.ndarray:
         return (intervals.astype(np.int64) * mixers).sum(axis=-1)
 
-    def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def by_length(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, pd.DataFrame]]:
         for batch in batches:
-            if len(batch):
-                points = matrix(batch["vector"]) / longest
-                rest = np.sqrt(np.maximum(0, 1 - (points**2).sum(axis=1, keepdims=True)))
-                for t in range(TABLES):
-                    yield batch.assign(tab=t, bucket=bucket(np.floor(places(np.hstack([points, rest]), t))))
+            yield from batch.groupby(batch["vector"].map(len))
 
-    def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if not len(batch):
-                continue
+    # Every length has tables of its own: number ``size * TABLES + t``.
+    def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for size, batch in by_length(batches):
+            points = matrix(batch["vector"]) / longest[size]
+            rest = np.sqrt(np.maximum(0, 1 - (points**2).sum(axis=1, keepdims=True)))
+            for t in range(TABLES):
+                yield batch.assign(tab=size * TABLES + t, bucket=bucket(np.floor(places(np.hstack([points, rest]), t))))
+
+    def probe(batches: Iterator[pd.DataFrame], count: int) -> Iterator[pd.DataFrame]:
+        for size, batch in by_length(batches):
             points = matrix(batch["vector"])
             points = np.hstack([points / np.linalg.norm(points, axis=1, keepdims=True), np.zeros((len(points), 1))])
             for t in range(TABLES):
@@ -108,25 +119,22 @@ def search(
                 own = np.floor(at)
                 visits = []
                 for start, offsets in zip(own, at - own):
-                    sets = perturbations(offsets, probes)
+                    sets = perturbations(offsets, count)
                     step = np.zeros((len(sets), HASHES))
                     for row, steps in enumerate(sets):
                         for s in steps:
                             step[row, s % HASHES] += 1 if s >= HASHES else -1
                     visits.append(np.unique(bucket(start + step)))
                 times = [len(v) for v in visits]
-                yield batch.loc[batch.index.repeat(times)].assign(tab=t, bucket=np.concatenate(visits))
+                yield batch.loc[batch.index.repeat(times)].assign(tab=size * TABLES + t, bucket=np.concatenate(visits))
 
     schema = "id long, vector array<double>, tab int, bucket long"
-    data = data.where(F.size("vector") == size)
     indexed = stored(data.mapInPandas(index, schema), "vector-index")
     # Full buckets are split, and their visitors go to every split.
     splits = indexed.groupBy("tab", "bucket").agg(F.ceil(F.count("*") / F.lit(BLOCK_ROWS)).cast("int").alias("splits"))
     cells = 1 + rows * TABLES // BLOCK_ROWS
     cell = F.pmod(F.xxhash64("tab", "bucket", "split"), F.lit(cells)).alias("cell")
     split_rows = indexed.join(splits, ["tab", "bucket"]).withColumn("split", F.pmod(F.xxhash64("id"), F.col("splits")).cast("int"))
-    visitors = clean(queries).where(F.size("vector") == size).mapInPandas(probe, schema)
-    visitors = visitors.join(splits, ["tab", "bucket"]).withColumn("split", F.explode(F.sequence(F.lit(0), F.col("splits") - 1)))
 
     def solve(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -145,10 +153,32 @@ def search(
         return out.sort_values(["query_id", "score", "id"], ascending=[True, False, True]).groupby("query_id").head(k)
 
     columns = ["tab", "bucket", "split", "id", "vector"]
-    found = (
-        visitors.select(*columns, cell)
-        .groupBy("cell")
-        .cogroup(split_rows.select(*columns, cell).groupBy("cell"))
-        .applyInPandas(solve, "query_id long, id long, score double")
-    )
-    return ranked(found, k)
+    held = split_rows.select(*columns, cell)
+
+    def visit(visitors: DataFrame) -> DataFrame:
+        """The ``k`` best rows that each visitor finds in its buckets."""
+        each = F.explode(F.sequence(F.lit(0), F.col("splits") - 1)).alias("split")
+        visitors = visitors.select("tab", "bucket", "id", "vector", "splits", each)
+        found = (
+            visitors.select(*columns, cell)
+            .groupBy("cell")
+            .cogroup(held.groupBy("cell"))
+            .applyInPandas(solve, "query_id long, id long, score double")
+        )
+        return stored(ranked(found, k), "vector-neighbours")
+
+    asked = clean(queries).where(F.size("vector").isin(list(longest)))
+    results = []
+    for count in (probes, MORE * probes, None):
+        if count:
+            buckets = asked.mapInPandas(partial(probe, count=count), schema).join(splits.toDF(*splits.columns), ["tab", "bucket"])
+        else:
+            # All buckets of one table hold every vector once.
+            buckets = asked.join(splits.toDF(*splits.columns), F.col("tab") == F.size("vector") * TABLES)
+        found = visit(buckets)
+        full = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
+        results.append(found if count is None else found.join(full.withColumnRenamed("id", "query_id"), "query_id", "left_semi"))
+        asked = asked.join(full, "id", "left_anti")
+        if asked.isEmpty():
+            break
+    return reduce(DataFrame.union, [r.select("query_id", "rank", "id", "score") for r in results])

@@ -208,6 +208,17 @@ def test_vector_searches(spark):
     assert voronoi.search(table.limit(0), asked, k=5).count() == multiprobe.search(table.limit(0), asked, k=5).count() == 0
 
 
+def test_every_query_finds_as_many_vectors_as_there_are(spark):
+    rng = np.random.default_rng(6)
+    schema = "vec_id long, embedding array<float>"
+    few = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(rng.standard_normal((15, 64)))], schema)
+    assert multiprobe.search(few, few, k=20).count() == 15 * 14
+    points = rng.standard_normal((300, 64))
+    points[7] *= 100
+    many = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(points)], schema)
+    assert multiprobe.search(many, many.where("vec_id < 40"), k=20).count() == 40 * 20
+
+
 def test_license_notices(spark):
     texts = [
         (1, "Some words. This work is licensed under the GNU General Public License, version 3. And more"),
@@ -218,3 +229,5 @@ def test_license_notices(spark):
     found = {(r.doc_id, r.license, r.start) for r in licenses.scan(table, licenses.templates(spark)).collect()}
     assert found == {(1, "GPL-3.0", 2), (2, "proprietary", 0), (6, "CC-BY-NC-4.0", 3000)}
     assert licenses.scan(table.limit(0), licenses.templates(spark)).count() == 0
+
+
