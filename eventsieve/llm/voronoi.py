@@ -14,6 +14,7 @@ that brings it to the longest vector's length, a query is stretched to that leng
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -40,25 +41,35 @@ def search(
     """(query_id, rank, id, score): each query's ``k`` largest integer inner products, itself left out.
 
     Components are taken as ``floor(scale * x)``. Null and empty vectors, those
-    with null or non-finite components and those shorter than the longest take no
-    part. Equal scores go to smaller ids; rows that repeat an id count once.
+    with null or non-finite components take no part. Vectors are compared with those
+    of their own length. Equal scores go to smaller ids; rows that repeat an id count once.
     Fewer candidates than ``k`` are all returned; empty tables give no rows.
     """
-    spark = vectors.sparkSession
 
     def whole_numbers(df: DataFrame) -> DataFrame:
         numbers = F.transform(vector_col, lambda x: F.floor(x.cast("double") * scale))
         rows = df.where(usable(F.col(vector_col)) & F.col(id_col).isNotNull())
         return rows.select(F.col(id_col).alias("id"), numbers.alias("vector"))
 
-    data = whole_numbers(vectors)
+    data, asked = whole_numbers(vectors), whole_numbers(queries)
     square = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x)
-    rows, size, longest = data.agg(F.count("*"), F.max(F.size("vector")), F.sqrt(F.max(square))).first()
-    if not rows:
-        return spark.createDataFrame([], "query_id long, rank int, id long, score long")
-    data = data.where(F.size("vector") == size)
-    asked = whole_numbers(queries).where(F.size("vector") == size)
-    longest = max(longest, 1.0)
+    size = F.size("vector")
+    asked_sizes = {r["size"]: r["count"] for r in asked.groupBy(size.alias("size")).count().collect()}
+    found = [
+        search_length(data.where(size == n), asked.where(size == n), k, n, rows, max(longest, 1.0), asked_sizes[n])
+        for n, rows, longest in data.groupBy(size).agg(F.count("*"), F.sqrt(F.max(square))).collect()
+        if n in asked_sizes
+    ]
+    if not found:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, id long, score long")
+    return ranked(reduce(DataFrame.union, found), k)
+
+
+def search_length(
+    data: DataFrame, asked: DataFrame, k: int, size: int, rows: int, longest: float, query_count: int
+) -> DataFrame:
+    """(query_id, id, score): at least the ``k`` best of each query, among ``rows`` vectors of ``size`` components."""
+    spark = data.sparkSession
 
     def lifted(points: np.ndarray) -> np.ndarray:
         rest = np.sqrt(np.maximum(0, longest**2 - (points.astype(float) ** 2).sum(axis=1, keepdims=True)))
@@ -78,9 +89,6 @@ def search(
         return np.array([r["vector"] for r in rows], dtype=float).reshape(len(rows), size)
 
     pivots = lifted(draw(data, PIVOTS))
-    query_count = asked.count()
-    if not query_count:
-        return spark.createDataFrame([], "query_id long, rank int, id long, score long")
     centres = stretched(draw(asked, max(MIN_GROUPS, query_count // GROUP_QUERIES)))
 
     def place(points_of, targets: np.ndarray):
@@ -129,10 +137,9 @@ def search(
         found = best(asked_here["id"].to_numpy(), matrix(asked_here["vector"]), held["id"].to_numpy(), matrix(held["vector"]), k)
         return pd.DataFrame(dict(zip(["query_id", "id", "score"], found)))
 
-    found = (
+    return (
         askers.groupBy("group", "block")
         .cogroup(sent.groupBy("group", "block"))
         .applyInPandas(solve, "query_id long, id long, score long")
     )
-    return ranked(found, k)
 

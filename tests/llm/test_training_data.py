@@ -219,6 +219,18 @@ def test_every_query_finds_as_many_vectors_as_there_are(spark):
     assert multiprobe.search(many, many.where("vec_id < 40"), k=20).count() == 40 * 20
 
 
+@pytest.mark.parametrize("search", [voronoi.search, multiprobe.search])
+def test_a_longer_vector_leaves_the_others_in_the_search(spark, search):
+    points = np.random.default_rng(7).standard_normal((30, 8))
+    rows = [(k, v.tolist()) for k, v in enumerate(points)]
+    schema = "vec_id long, embedding array<float>"
+    table = spark.createDataFrame(rows, schema)
+    longer = spark.createDataFrame([*rows, (100, [1.0] * 9), (101, [2.0] * 9)], schema)
+    found = {tuple(r) for r in search(longer, longer, k=5).collect()}
+    assert {r[:3] for r in found if r[0] >= 100} == {(100, 1, 101), (101, 1, 100)}
+    assert {r for r in found if r[0] < 100} == {tuple(r) for r in search(table, table, k=5).collect()}
+
+
 def test_license_notices(spark):
     texts = [
         (1, "Some words. This work is licensed under the GNU General Public License, version 3. And more"),
