@@ -23,25 +23,117 @@ from pyspark.sql import functions as F
 SHINGLE = 5
 BANDS = 64
 
-#: Customary wording of common license notices.
+#: Customary notices, short wordings and license texts. Of texts longer than a page, a passage that only they hold.
 NOTICES = {
-    "MIT": "Released under the MIT License.",
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "LGPL-3.0": "This library is licensed under the GNU Lesser General Public License, version 3.",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted "
-    "provided that the following conditions are met",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "proprietary": "All rights reserved.",
-}
+    "MIT": [
+        "Released under the MIT License.",
+        "under the MIT License",
+        "SPDX-License-Identifier: MIT",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
+        "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
+        "Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
+        "conditions: The above copyright notice and this permission notice shall be included in all copies or "
+        "substantial portions of the Software.",
+    ],
+    "ISC": [
+        "under the ISC License",
+        "SPDX-License-Identifier: ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ],
+    "Apache-2.0": [
+        "Licensed under the Apache License, Version 2.0.",
+        "Apache License, Version 2.0",
+        "Apache License 2.0",
+        "Apache 2.0 License",
+        "SPDX-License-Identifier: Apache-2.0",
+        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance "
+        "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+    ],
+    "GPL-2.0": [
+        "This work is licensed under the GNU General Public License, version 2.",
+        "GNU General Public License version 2",
+        "GNU General Public License v2",
+        "GNU General Public License v2.0",
+        "under the GPLv2",
+        "SPDX-License-Identifier: GPL-2.0",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
+        "option) any later version.",
+    ],
+    "GPL-3.0": [
+        "This work is licensed under the GNU General Public License, version 3.",
+        "GNU General Public License version 3",
+        "GNU General Public License v3",
+        "GNU General Public License v3.0",
+        "under the GPLv3",
+        "SPDX-License-Identifier: GPL-3.0",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+        "option) any later version.",
+    ],
+    "LGPL-3.0": [
+        "This library is licensed under the GNU Lesser General Public License, version 3.",
+        "GNU Lesser General Public License version 3",
+        "GNU Lesser General Public License v3",
+        "under the LGPLv3",
+        "SPDX-License-Identifier: LGPL-3.0",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
+        "your option) any later version.",
+        "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the "
+        "GNU General Public License, supplemented by the additional permissions listed below.",
+    ],
+    "BSD-2-Clause": [
+        "under the BSD 2-Clause License",
+        "SPDX-License-Identifier: BSD-2-Clause",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this "
+        "list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above "
+        "copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
+        "materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS",
+    ],
+    "BSD-3-Clause": [
+        "Redistribution and use in source and binary forms, with or without modification, are permitted "
+        "provided that the following conditions are met",
+        "under the BSD 3-Clause License",
+        "SPDX-License-Identifier: BSD-3-Clause",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this "
+        "list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above "
+        "copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
+        "materials provided with the distribution. 3. Neither the name of the copyright holder nor the names of its "
+        "contributors may be used to endorse or promote products derived from this software without specific prior "
+        "written permission.",
+    ],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "Mozilla Public License 2.0",
+        "Mozilla Public License, version 2.0",
+        "SPDX-License-Identifier: MPL-2.0",
+    ],
+} | {
+    f"CC-{code}-4.0": [
+        f"Licensed under CC {code} 4.0.",
+        f"under CC {code} 4.0",
+        f"SPDX-License-Identifier: CC-{code}-4.0",
+        f"licensed under a Creative Commons {name} 4.0 International License",
+        f"Creative Commons {name} 4.0 International",
+        f"You accept and agree to be bound by the terms and conditions of this Creative Commons {name} 4.0 International "
+        "Public License",
+    ]
+    for code, name in {
+        "BY": "Attribution",
+        "BY-SA": "Attribution-ShareAlike",
+        "BY-NC": "Attribution-NonCommercial",
+    }.items()
+} | {"proprietary": ["All rights reserved."]}
 
 
 def templates(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(list(NOTICES.items()), "license string, notice string")
+    rows = [(name, notice) for name, notices in NOTICES.items() for notice in notices]
+    return spark.createDataFrame(rows, "license string, notice string")
 
 
 def words(text: Column) -> Column:
@@ -56,11 +148,15 @@ def shingles(tokens: Column, length: int) -> Column:
     return F.when(F.size(tokens) >= length, hashes).otherwise(F.array().cast("array<bigint>"))
 
 
-def longest_words(tokens: Column, length: int) -> Column:
-    """The longest word of each run of ``length`` words."""
-    places = F.sequence(F.lit(1), F.size(tokens) - length + 1)
-    ranked = lambda w: F.struct(F.length(w).alias("n"), w.alias("word"))
-    return F.transform(places, lambda i: F.array_max(F.transform(F.slice(tokens, i, length), ranked))["word"])
+def telling_words(tokens: list[str], length: int, containment: float) -> set[str]:
+    """Long words of a notice, at least one of which is in every text that holds enough of its shingles."""
+    runs = {tuple(tokens[i : i + length]) for i in range(len(tokens) - length + 1)}
+    chosen: set[str] = set()
+    for word in sorted(set(tokens), key=lambda w: (-len(w), w)):
+        chosen.add(word)
+        if sum(not chosen.isdisjoint(run) for run in runs) > (1 - containment) * len(runs) + 1e-9:
+            break
+    return chosen
 
 
 def smallest(hashes: Column) -> Column:
@@ -95,10 +191,10 @@ def scan(
         own = own.select(
             "license",
             F.array_distinct(shingles(F.col("words"), length)).alias("shingles"),
-            longest_words(F.col("words"), length).alias("longest"),
+            "words",
         )
         span = F.pow(F.lit(2), F.ceil(F.log2(F.size("shingles")))).cast("int")
-        rows = own.select("license", "shingles", "longest", span.alias("span"), smallest(F.col("shingles")).alias("bands")).collect()
+        rows = own.select("license", "shingles", "words", span.alias("span"), smallest(F.col("shingles")).alias("bands")).collect()
         known = spark.createDataFrame(
             [(r["license"], r["shingles"], r["span"], b, v["value"]) for r in rows for b, v in enumerate(r["bands"])],
             "license string, shingles array<long>, of_span int, of_band int, of_value long",
@@ -106,8 +202,8 @@ def scan(
         rare = sorted({v["shingle"] for r in rows for v in r["bands"]})
         spans = sorted({r["span"] for r in rows})
 
-        # A text with a notice's shingle has its longest word too, which is cheaper to look for.
-        marks = sorted({w for r in rows for w in r["longest"]})
+        # Single words are cheaper to look for than shingles.
+        marks = sorted(set().union(*[telling_words(r["words"], length, containment) for r in rows]))
         marked = F.exists(F.array(F.lower(text_col)), lambda text: reduce(or_, [F.contains(text, F.lit(w)) for w in marks]))
         hashed = docs.where(marked).select(F.col(id_col).alias("id"), words(F.col(text_col)).alias("words"))
         hashed = hashed.select("id", shingles(F.col("words"), length).alias("hashes"))

@@ -243,3 +243,15 @@ def test_license_notices(spark):
     assert licenses.scan(table.limit(0), licenses.templates(spark)).count() == 0
 
 
+def test_full_license_texts_and_short_wordings(spark):
+    filler = "some other words before it. "
+    expected = {
+        "Licensed under the MIT License": "MIT",
+        "SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
+        "Distributed under the GNU General Public License v3.0": "GPL-3.0",
+    }
+    expected |= {notice: name for name, notices in licenses.NOTICES.items() for notice in notices if len(notice) > 150}
+    texts = list(expected)
+    table = spark.createDataFrame([(k, filler + t) for k, t in enumerate(texts)], "doc_id long, text string")
+    found = {(texts[r.doc_id], r.license) for r in licenses.scan(table, licenses.templates(spark)).collect()}
+    assert found == set(expected.items())
