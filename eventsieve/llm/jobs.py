@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventsieve.llm import katz, licenses, mixing, multiprobe, packing, passages, simhash, toxicity, voronoi
-from eventsieve.llm.corpus import text_bytes
+from eventsieve.llm import (
+    cover_tree, katz, lexical, licenses, mixing, multiprobe, packing, passages, simhash, token_counts, toxicity, voronoi
+)
+from eventsieve.llm.corpus import stored, text_bytes
 from eventsieve.sources.tables import read_table
 
 
@@ -103,3 +107,30 @@ def exact_top_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Common license notices in all documents, at least 80% of the notice's shingles present."""
     return licenses.scan(read_table(spark, base_dir, "documents"), licenses.templates(spark), containment=0.8)
+
+
+def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 10 documents that match each benchmark item best, by shared terms."""
+    return lexical.search(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"), k=10)
+
+
+def vector_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector in 16 bytes, with its error, the error of its label's vectors and a digest of the codebooks."""
+    vectors = read_table(spark, base_dir, "embeddings").select("vec_id", "label", "embedding")
+    coded, books = cover_tree.quantize(vectors, parts=16, entries=64, rounds=2, scale=256)
+    coded = stored(coded, "vector-codes")
+    per_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(per_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"), "label"
+    )
+
+
+#: Documents with more tokens don't fit a short training sequence.
+TOKEN_LIMIT = 512
+
+
+def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more than 512 tokens."""
+    counted = token_counts.count_tokens(read_table(spark, base_dir, "documents"), token_counts.vocabulary_file())
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
