@@ -7,11 +7,14 @@ result is read back from what the stream wrote.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventsieve import session
 from eventsieve.functions.payload import decode_payload
+from eventsieve.settings import MAIN_TOPIC
 from eventsieve.sources.sinks import RAW_EVENT_COLUMNS
 from eventsieve.sources.tables import page_log
 from eventsieve.streaming import pipeline
@@ -28,18 +31,6 @@ def _outputs(spark: SparkSession, name: str) -> pipeline.StreamOutputs:
     return pipeline.StreamOutputs(session.run_dir(spark, name))
 
 
-def _from_position(log: DataFrame, spark: SparkSession, base_dir: str, starting: str | dict[int, int]) -> DataFrame:
-    """Records at or after a position: 'earliest', 'latest' or an offset per partition (others from their start)."""
-    if starting == "earliest":
-        return log
-    if starting == "latest":
-        ends = page_log(spark, base_dir).groupBy("partition").agg((F.max("offset") + 1).alias("from_offset"))
-        ends = session.cut_lineage(ends)  # fixed before the stream starts
-    else:
-        ends = spark.createDataFrame(list(starting.items()), "partition int, from_offset long")
-    return log.join(ends, "partition", "left").where("from_offset is null or offset >= from_offset").drop("from_offset")
-
-
 def read_log_stream(spark: SparkSession, base_dir: str, starting: str | dict[int, int] = "earliest") -> DataFrame:
     """The input topic as UTF-8 payload strings with their log coordinates.
 
@@ -47,7 +38,7 @@ def read_log_stream(spark: SparkSession, base_dir: str, starting: str | dict[int
     starts, which over a finished log is none.
     """
     out = _outputs(spark, "log-source")
-    log = _from_position(_source(spark, base_dir), spark, base_dir, starting)
+    log = pipeline.from_position(_source(spark, base_dir), out, starting, page_log(spark, base_dir))
     rows = log.select(
         "topic", "partition", "offset", "log_time", decode_payload(F.col("value")).alias("payload")
     )
@@ -71,7 +62,36 @@ def stream_quality_aggregation(
     window counts stream from it, and the end of input closes open windows.
     """
     out = _outputs(spark, "stream-aggregation")
-    pipeline.run_available(_from_position(_source(spark, base_dir), spark, base_dir, starting), out)
+    log = pipeline.from_position(_source(spark, base_dir), out, starting, page_log(spark, base_dir))
+    pipeline.run_available(log, out)
+    return pipeline.finish(spark, out).drop("commit_id")
+
+
+def stream_quality_aggregation_on_topics(
+    spark: SparkSession,
+    base_dir: str,
+    starting: str | dict[int, int] = "earliest",
+    bootstrap_servers: str | None = None,
+    topic: str = MAIN_TOPIC,
+) -> DataFrame:
+    """The streaming job from topic to topic: records from one, dead letters to another, windows to the table.
+
+    With ``bootstrap_servers`` both topics are Kafka's (the connector must be on the
+    classpath). Without, the stored log stands for the input topic and the
+    dead-letter topic is a folder. The job reads up to the topic's present end and
+    closes all windows.
+    """
+    out = _outputs(spark, "stream-topics")
+    if bootstrap_servers:
+        session.prepare(spark)
+        # Kafka's checkpoint keeps 'latest' itself; other positions are kept by the job.
+        log = pipeline.kafka_log_stream(spark, bootstrap_servers, topic, "latest" if starting == "latest" else "earliest")
+        if isinstance(starting, dict):
+            log = pipeline.from_position(log, out, starting, log)
+    else:
+        log = _source(spark, base_dir).where(F.col("topic") == topic)
+        log = pipeline.from_position(log, out, starting, page_log(spark, base_dir))
+    pipeline.run_available(log, out, partial(pipeline.start_dead_letters_to_topic, bootstrap_servers=bootstrap_servers))
     return pipeline.finish(spark, out).drop("commit_id")
 
 

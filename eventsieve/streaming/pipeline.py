@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import hashlib
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,7 @@ from eventsieve.operators.windows import user_key
 from eventsieve.settings import DLQ_TOPIC, WATERMARK_DELAY_MS, WINDOW_MS
 from eventsieve.sources.aggregate_table import AggregateTable, path_exists
 from eventsieve.sources.tables import PAGE_LOG_SCHEMA
+from eventsieve.streaming.progress import counted
 
 # Batch number of the commit that closes the remaining windows at end of input.
 END_OF_INPUT_BATCH = 1 << 40
@@ -79,6 +81,37 @@ def kafka_log_stream(spark: SparkSession, bootstrap_servers: str, topic: str, st
     )
 
 
+POSITION_SCHEMA = "topic string, partition int, from_offset bigint"
+
+
+def from_position(log: DataFrame, out: StreamOutputs, starting: str | dict[int, int], stored_log: DataFrame) -> DataFrame:
+    """The records of a stream from a starting position on, which counts at the first start only.
+
+    ``starting`` is 'earliest', 'latest' (the end of ``stored_log``, the log as it
+    stands now) or an offset per partition. The position is kept next to the
+    stream's checkpoints: a restarted stream goes on from there and reads all that
+    arrived since its first start, whatever ``starting`` then says. Partitions
+    without a position are read from their first record.
+    """
+    spark = log.sparkSession
+    path = out.checkpoint("start_position")
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        if starting == "latest":
+            ends = stored_log.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("from_offset"))
+        elif starting == "earliest":
+            ends = spark.createDataFrame([], POSITION_SCHEMA)
+        else:
+            ends = spark.createDataFrame([(None, *item) for item in starting.items()], POSITION_SCHEMA)
+        ends.coalesce(1).write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+    start = spark.read.schema(POSITION_SCHEMA).parquet(path)
+    start = start.groupBy(F.col("topic").alias("_topic"), F.col("partition").alias("_partition")).agg(
+        F.min("from_offset").alias("from_offset")  # a first start that broke off may have left positions of its own
+    )
+    same = (F.col("partition") == F.col("_partition")) & F.coalesce(F.col("topic") == F.col("_topic"), F.lit(True))
+    started = F.col("from_offset").isNull() | (F.col("offset") >= F.col("from_offset"))
+    return log.join(start, same, "left").where(started).select(*log.columns)
+
+
 @dataclass
 class StreamOutputs:
     """Where one deployment of the pipeline keeps its outputs and checkpoints."""
@@ -93,6 +126,14 @@ class StreamOutputs:
     def raw_events(self) -> str:
         return f"{self.root}/raw_events"
 
+    @property
+    def topics(self) -> str:
+        return f"{self.root}/topics"
+
+    @property
+    def progress(self) -> str:
+        return f"{self.root}/progress"
+
     @property
     def gate_totals(self) -> str:
         return f"{self.root}/gate_totals"
@@ -110,7 +151,7 @@ class StreamOutputs:
 
 
 ROUTED_SCHEMA = (
-    "partition int, offset bigint, log_time timestamp, passed boolean, reason string, text string, "
+    "topic string, partition int, offset bigint, log_time timestamp, passed boolean, gate string, reason string, text string, "
     "event_time timestamp, event_type string, country_code string, user string"
 )
 
@@ -120,10 +161,12 @@ def routed_records(log: DataFrame) -> DataFrame:
     routed = route(log)
     passed = F.col("v.passed")
     return routed.select(
+        "topic",
         "partition",
         "offset",
         "log_time",
         passed.alias("passed"),
+        F.col("v.gate").alias("gate"),
         F.col("v.reason").alias("reason"),
         F.when(~passed, F.col("text")).alias("text"),
         F.when(passed, F.timestamp_millis(F.col("p.timestamp_ms"))).alias("event_time"),
@@ -155,10 +198,11 @@ def start_routing(log: DataFrame, out: StreamOutputs, available_now: bool = True
     """Parse and gate every record once, into the routed table (file sink, exactly once).
 
     The dead-letter and window queries read the routed table as streams, so
-    the Python parse runs once per record for the whole pipeline.
+    the Python parse runs once per record for the whole pipeline. Its progress
+    events carry the counts of each batch (see ``progress``).
     """
     writer = (
-        routed_records(log)
+        counted(routed_records(log))
         .writeStream.format("parquet")
         .option("path", out.routed)
         .option("checkpointLocation", out.checkpoint("routing"))
@@ -192,24 +236,25 @@ def start_dead_letters_from_routed(
 def start_dead_letters_to_topic(
     routed: DataFrame,
     out: StreamOutputs,
-    bootstrap_servers: str,
+    bootstrap_servers: str | None = None,
     topic: str = DLQ_TOPIC,
     available_now: bool = True,
     interval: str = "60 seconds",
 ) -> StreamingQuery:
-    """Dead letters from the routed stream to a Kafka topic, one JSON string per rejected record.
+    """Dead letters from the routed stream to a topic, one JSON string per rejected record.
 
-    Needs the Kafka connector on the classpath. A retried trigger can send a letter again.
+    With ``bootstrap_servers`` the topic is Kafka's; that needs the Kafka connector on
+    the classpath, and a retried trigger can send a letter again. Without, the topic
+    is a folder of ``value`` rows under the outputs, written exactly once.
     """
     letters = routed.where(~F.col("passed")).select(
-        dead_letter(F.col("text"), F.col("reason"), iso_utc(F.current_timestamp())).alias("value")
-    )
-    writer = (
-        letters.writeStream.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("topic", topic)
-        .option("checkpointLocation", out.checkpoint("dead_letters_topic"))
+        F.lit(topic).alias("topic"), dead_letter(F.col("text"), F.col("reason"), iso_utc(F.current_timestamp())).alias("value")
     )
+    if bootstrap_servers:
+        writer = letters.writeStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+    else:
+        writer = letters.writeStream.format("parquet").partitionBy("topic").option("path", out.topics)
+    writer = writer.option("checkpointLocation", out.checkpoint("dead_letters_topic"))
     return _trigger(writer, available_now, interval).start()
 
 
@@ -412,11 +457,18 @@ def close_open_windows(
     commit_window_batch(table, rows, END_OF_INPUT_BATCH, run_key)
 
 
-def run_available(log: DataFrame, out: StreamOutputs) -> None:
-    """Run the job over what has arrived since its checkpoint: route, then dead letters and window counts."""
+def run_available(
+    log: DataFrame,
+    out: StreamOutputs,
+    start_letters: Callable[[DataFrame, StreamOutputs], StreamingQuery] = start_dead_letters_from_routed,
+) -> None:
+    """Run the job over what has arrived since its checkpoint: route, then dead letters and window counts.
+
+    ``start_letters`` starts the sink of the dead letters over the routed stream.
+    """
     start_routing(log, out).awaitTermination()
     routed = routed_stream(log.sparkSession, out)
-    letters = start_dead_letters_from_routed(routed, out)
+    letters = start_letters(routed, out)
     windows = start_window_counts(routed, out, from_routed=True)
     letters.awaitTermination()
     windows.awaitTermination()
