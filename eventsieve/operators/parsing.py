@@ -21,18 +21,16 @@ from eventsieve.settings import (
 LOG_KEY = ["partition", "offset"]
 
 
-def spread_for_parse(log: DataFrame) -> DataFrame:
-    """Round-robin the input over all cores when it arrives in fewer splits than cores.
+#: Inputs up to this size are dealt over all cores before the parse; larger ones are never shuffled for it.
+SPREAD_BYTES = 256 << 20
 
-    The payload parse runs in Python, one batch stream per task; a large log
-    already has many splits and is left as it is.
-    """
-    if log.isStreaming:
+
+def spread_for_parse(log: DataFrame) -> DataFrame:
+    """Deal a small log that arrives in fewer splits than cores over all of them: the parse is the costly step."""
+    if log.isStreaming or log._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > SPREAD_BYTES:
         return log
     cores = log.sparkSession.sparkContext.defaultParallelism
-    if log.rdd.getNumPartitions() >= cores:
-        return log
-    return log.repartition(cores)
+    return log if log.rdd.getNumPartitions() >= cores else log.repartition(cores)
 
 
 def parse_log(log: DataFrame) -> DataFrame:

@@ -111,8 +111,8 @@ def clean_events(routed: DataFrame) -> DataFrame:
     return accepted(routed).select("partition", "offset", serialized_event().alias("json"))
 
 
-def raw_event_rows(routed: DataFrame) -> DataFrame:
-    """Accepted events as typed rows of the raw events table."""
+def raw_event_rows(routed: DataFrame, *keep: str) -> DataFrame:
+    """Accepted events as typed rows of the raw events table, with the columns ``keep`` of the log."""
     p = F.col("p")
     kind = p.duration_kind
     duration = (
@@ -122,6 +122,7 @@ def raw_event_rows(routed: DataFrame) -> DataFrame:
     )
     ingested_at = F.col("log_time").cast("timestamp_ntz")
     return accepted(routed).select(
+        *keep,
         p.event_id.alias("event_id"),
         p.user_text.alias("user_id"),
         p.session_id.alias("session_id"),

@@ -183,10 +183,14 @@ def top_users(routed: DataFrame, k: int = 10) -> DataFrame:
 
 
 def duration_quantiles(routed: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate median, p90 and p99 of integer durations per event type."""
+    """Count and approximate median, p90 and p99 of integer durations per event type.
+
+    A duration beyond 64 bits counts as the largest 64-bit number.
+    """
+    largest = F.lit((1 << 63) - 1)
     durations = accepted(routed).where(F.col("p.duration_kind") == "int").select(
-        F.col("p.event_type").alias("event_type"), F.expr("try_cast(p.duration_json as bigint)").alias("d")
-    ).where(F.col("d").isNotNull())
+        F.col("p.event_type").alias("event_type"), F.coalesce(F.expr("try_cast(p.duration_json as bigint)"), largest).alias("d")
+    )
     return durations.groupBy("event_type").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("d", 0.5, accuracy).alias("p50"),

@@ -16,6 +16,7 @@ from eventsieve.operators import gates, log_reports, parsing, routing, watermark
 from eventsieve.operators.defects import inject_defects as inject
 from eventsieve.sources import sinks
 from eventsieve.sources.tables import page_log
+from eventsieve.sources.window_versions import WindowVersions
 
 
 def _routed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -52,12 +53,10 @@ def dlq_redrive(spark: SparkSession, base_dir: str, raw_dir: str | None = None)
     are parked as dead letters with their new reason. A rerun replaces both.
     """
     out_dir = _own_dir(spark, base_dir, "dlq-redrive")
-    again = routing.repaired(_routed(spark, base_dir)).withColumn("replay_id", F.lit(0))
-    sinks.overwrite_partitions(again, f"{out_dir}/records", "replay_id")
+    sinks.replace_partition(routing.repaired(_routed(spark, base_dir)), f"{out_dir}/records", "replay_id", 0)
     again = spark.read.parquet(f"{out_dir}/records")
-    sinks.write_raw_events(routing.raw_event_rows(again), raw_dir or f"{out_dir}/raw_events", load="redrive")
-    parked = routing.dlq_records(again).select("partition", "offset", "value", F.lit(0).alias("replay_id"))
-    sinks.overwrite_partitions(parked, f"{out_dir}/parked", "replay_id")
+    sinks.write_raw_events(routing.raw_event_rows(again), raw_dir or f"{out_dir}/raw_events", load="redrive", whole=True)
+    sinks.replace_partition(routing.dlq_records(again).select("partition", "offset", "value"), f"{out_dir}/parked", "replay_id", 0)
     return again.select(
         "partition", "offset", "old_reason", F.col("v.reason").alias("new_reason"), F.col("v.passed").alias("recovered")
     )
@@ -140,6 +139,19 @@ def window_aggregate(spark: SparkSession, base_dir: str) -> DataFrame:
     return windows.window_aggregate(_routed(spark, base_dir))
 
 
+def window_late_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Window counts corrected day by day as the log arrives; every version of each window and key."""
+    session.prepare(spark)
+    log = page_log(spark, base_dir)
+    stored = WindowVersions(spark, session.run_dir(spark, "window-versions"))
+    days = [row[0] for row in log.select(F.to_date("log_time").alias("day")).distinct().orderBy("day").collect()]
+    for day in days:
+        start = F.lit(day).cast("timestamp")
+        delivery = log.where((F.col("log_time") >= start) & (F.col("log_time") < F.date_add(start, 1)))
+        stored.apply(windows.windowed_events(routing.route(delivery)), str(day))
+    return stored.versions()
+
+
 def late_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted events whose window had closed when they arrived."""
     return watermark.late_events(_routed(spark, base_dir)).drop("log_time", "event_type", "country_code", "user")

@@ -25,6 +25,11 @@ def overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> None
     )
 
 
+def replace_partition(df: DataFrame, path: str, column: str, value: object) -> None:
+    """Write ``df`` as one partition of the table at ``path``, in place of all it held, also when ``df`` is empty."""
+    df.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={value}")
+
+
 def write_replay(routed: DataFrame, out_dir: str, replay_id: int) -> DataFrame:
     """Write one replay of the log and return its verdicts.
 
@@ -45,12 +50,12 @@ def write_replay(routed: DataFrame, out_dir: str, replay_id: int) -> DataFrame:
         F.when(~F.col("v.passed"), F.col("text")).alias("text"),
         F.when(F.col("v.passed"), serialized_event()).alias("json"),
     )
-    overwrite_partitions(records, f"{out_dir}/records", "replay_id")
+    replace_partition(records, f"{out_dir}/records", "replay_id", replay_id)
     spark = routed.sparkSession
     stored = spark.read.parquet(f"{out_dir}/records").where(F.col("replay_id") == replay_id)
 
     clean = stored.where("passed").select("replay_id", "partition", "offset", "json")
-    overwrite_partitions(clean, f"{out_dir}/clean", "replay_id")
+    replace_partition(clean, f"{out_dir}/clean", "replay_id", replay_id)
 
     failed_at = iso_utc(F.current_timestamp())
     letters = stored.where(~F.col("passed")).select(
@@ -59,7 +64,7 @@ def write_replay(routed: DataFrame, out_dir: str, replay_id: int) -> DataFrame:
         "offset",
         dead_letter(F.col("text"), F.col("reason"), failed_at).alias("value"),
     )
-    overwrite_partitions(letters, f"{out_dir}/dead_letters", "replay_id")
+    replace_partition(letters, f"{out_dir}/dead_letters", "replay_id", replay_id)
 
     metrics = stored.select(
         "replay_id",
@@ -69,7 +74,7 @@ def write_replay(routed: DataFrame, out_dir: str, replay_id: int) -> DataFrame:
         F.when(F.col("passed"), F.lit("all")).otherwise(F.col("reason")).alias("reason"),
         F.col("now_ms").alias("ts"),
     )
-    overwrite_partitions(metrics, f"{out_dir}/metrics", "replay_id")
+    replace_partition(metrics, f"{out_dir}/metrics", "replay_id", replay_id)
 
     return stored.select("partition", "offset", "event_id", "passed", "gate", "reason")
 
@@ -93,13 +98,14 @@ RAW_EVENT_COLUMNS = [
 OPTIONAL_COLUMNS = {"user_id", "duration_ms", "extra"}
 
 
-def write_raw_events(rows: DataFrame, out_dir: str, load: str = "log") -> DataFrame:
+def write_raw_events(rows: DataFrame, out_dir: str, load: str = "log", whole: bool = False) -> DataFrame:
     """Write typed accepted events to the raw table, partitioned by ingestion day and type.
 
     Every ``load`` has a folder of its own in the table. ``rows`` holds its whole
     ingestion days: the days and types it has are replaced, so a rerun leaves one
-    copy of every event, and all other partitions and loads stay. A row without a
-    required value ends the write.
+    copy of every event, and all other partitions and loads stay. With ``whole`` they
+    are all the load has, and replace all it had. A row without a required value ends
+    the write.
     """
     columns = []
     for field in rows.select(*RAW_EVENT_COLUMNS).schema:
@@ -109,5 +115,11 @@ def write_raw_events(rows: DataFrame, out_dir: str, load: str = "log") -> DataFr
             # The last branch is never reached; it tells Spark that the column has no nulls.
             column = F.coalesce(column, missing, F.lit(0 if field.name == "timestamp_ms" else "1970-01-01").cast(field.dataType))
         columns.append(column.alias(field.name))
-    overwrite_partitions(rows.select(*columns), f"{out_dir}/load={load}", "ingested_day", "event_type")
-    return rows.sparkSession.read.parquet(out_dir).select(*RAW_EVENT_COLUMNS)
+    (
+        rows.select(*columns)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static" if whole else "dynamic")
+        .partitionBy("ingested_day", "event_type")
+        .parquet(f"{out_dir}/load={load}")
+    )
+    return rows.sparkSession.read.schema(rows.select(*RAW_EVENT_COLUMNS).schema).parquet(out_dir).select(*RAW_EVENT_COLUMNS)
