@@ -179,7 +179,7 @@ def compact_while_streaming(spark: SparkSession, base_dir: str) -> DataFrame:
         aggregate_table.switch_layout(table, layout)
         _commit(table, batches.where(third == 0))
         _commit(table, batches.where(third == 2))
-    return history.current_table(table.rows(), table.snapshots()).drop("processed_at")
+    return table.current().drop("processed_at")
 
 
 def aggregate_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -204,7 +204,7 @@ def compact_table(spark: SparkSession, base_dir: str, target_file_bytes: int = a
     """Rewrite the current table toward ``target_file_bytes`` files at a new layout."""
     table = _fresh_copy(spark, base_dir, "compaction")
     aggregate_table.compact(table, target_file_bytes)
-    return history.current_table(table.rows(), table.snapshots())
+    return table.current()
 
 
 def table_maintenance_nightly(spark: SparkSession, base_dir: str, now_ms: int | None = None) -> DataFrame:
@@ -216,7 +216,7 @@ def table_maintenance_nightly(spark: SparkSession, base_dir: str, now_ms: int |
     files_before, files_after = aggregate_table.compact(table)
     rows_after = table.rows().count()
     expire = history.snapshot_expiry(snaps, now_ms).agg(F.count(F.lit(1)).alias("expire_candidates"))
-    check = history.validate_table(history.current_table(table.rows(), snaps), snaps, now_ms)
+    check = history.validate_table(table.current(), snaps, now_ms)
     head = spark.createDataFrame(
         [(rows_before, rows_after, files_before, files_after)],
         "rows_before bigint, rows_after bigint, files_before bigint, files_after bigint",

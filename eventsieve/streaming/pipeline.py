@@ -32,7 +32,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventsieve.functions.columns import iso_utc, utc_wall_time, window_start_ms
-from eventsieve.operators.history import current_table
 from eventsieve.operators.routing import dead_letter, gate_metrics, raw_event_rows, route
 from eventsieve.operators.windows import user_key
 from eventsieve.settings import DLQ_TOPIC, WATERMARK_DELAY_MS, WINDOW_MS
@@ -343,11 +342,14 @@ def stream_commit_id(run_key: str, batch_id: int) -> int:
 def commit_window_batch(table: AggregateTable, rows: DataFrame, batch_id: int, run_key: str) -> None:
     """Append one trigger's closed windows as one commit and snapshot.
 
-    Idempotent per batch: the rows land in the batch's own commit group and
-    the snapshot's parent is the latest snapshot other than this batch's.
+    Idempotent per batch: a batch whose snapshot is listed is left as it is,
+    compacted or not. The rows of one that broke off before that are replaced in
+    the batch's own commit group.
     """
     spark = rows.sparkSession
     commit = stream_commit_id(run_key, batch_id)
+    if table.snapshots().where(F.col("snapshot_id") == commit).take(1):
+        return
     group = f"{run_key}-{batch_id}"
     stamped = rows.select(
         "window_start",
@@ -370,7 +372,6 @@ def commit_window_batch(table: AggregateTable, rows: DataFrame, batch_id: int, r
     if table.has_snapshots():
         last = (
             table.snapshots()
-            .where(F.col("snapshot_id") != commit)
             .orderBy(F.desc("timestamp_ms"), F.desc("snapshot_id"))
             .select("snapshot_id", F.expr("try_cast(summary['total-records'] as bigint)").alias("total"))
             .first()
@@ -478,7 +479,7 @@ def finish(spark: SparkSession, out: StreamOutputs) -> DataFrame:
     """End of input: close the open windows and return the aggregate table."""
     table = AggregateTable(spark, out.table)
     close_open_windows(table, accepted_from_routed(spark, out))
-    return current_table(table.rows(), table.snapshots())
+    return table.current()
 
 
 def accepted_from_log(log: DataFrame) -> DataFrame:

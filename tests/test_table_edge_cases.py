@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from eventsieve.operators import history, lag
 from eventsieve.sources import aggregate_table
+from eventsieve.streaming import pipeline
 
 DAY_MS = 86_400_000
 NOW_MS = 1_772_409_600_000  # 2026-03-02 00:00 UTC
@@ -153,3 +154,41 @@ def test_commit_during_compaction_survives(spark, monkeypatch):
     assert visible(table) == 3
     report = spark.read.parquet(f"{root}/compactions").orderBy("version").collect()
     assert [r.version for r in report] == [1, 2] and all(r.files_before > 0 and r.files_after > 0 for r in report)
+
+
+def test_a_trigger_repeated_after_compaction_changes_nothing(spark):
+    root = tempfile.mkdtemp(prefix="trigger-", dir=spark.conf.get("spark.checkpoint.dir"))
+    rows = spark.createDataFrame([window_row(1, 0)], ROW_SCHEMA)
+    table = aggregate_table.bootstrap(spark, root, rows, snapshots(spark, [(1, None, 1000, "append", {"total-records": "1"}, "a")]))
+    closed = spark.createDataFrame([window_row(0, 5)], ROW_SCHEMA)
+    for _ in range(2):
+        pipeline.commit_window_batch(table, closed, 7, "windows")
+        assert (table.current().count(), table.rows().count()) == (2, 2)
+        aggregate_table.compact(table)
+    pipeline.commit_window_batch(table, closed, 8, "windows")
+    latest = history.latest_snapshot_info(table.snapshots()).first()
+    assert (table.current().count(), latest.added_records, latest.total_records) == (3, 1, 3)
+
+
+def test_every_reader_sees_a_replacing_snapshot(spark):
+    root = tempfile.mkdtemp(prefix="replace-", dir=spark.conf.get("spark.checkpoint.dir"))
+    rows = spark.createDataFrame([window_row(1, 0), window_row(1, 5)], ROW_SCHEMA)
+    table = aggregate_table.bootstrap(spark, root, rows, snapshots(spark, [(1, None, 1000, "append", {}, "a")]))
+    merged = spark.createDataFrame([window_row(50, 0)], ROW_SCHEMA)
+    table.replace(merged, 50, 2000)
+    assert table.current().count() == table.as_of(50).count() == 1 and table.as_of(1).count() == 2
+    aggregate_table.commit_batches(table, batch_rows(spark, 4), "job", NOW_MS)
+    assert table.current().count() == 2 and history.latest_snapshot_info(table.snapshots()).first().total_records == 2
+    assert table.as_of(50).count() == 1 and table.as_of(12345).count() == 0
+
+
+def test_an_old_version_reads_the_files_of_its_own_commits(spark):
+    root = tempfile.mkdtemp(prefix="versions-", dir=spark.conf.get("spark.checkpoint.dir"))
+    rows = spark.createDataFrame([window_row(1, 0)], ROW_SCHEMA)
+    table = aggregate_table.bootstrap(spark, root, rows, snapshots(spark, [(1, None, 1000, "append", {}, "a")]))
+    for batch in range(5):
+        pipeline.commit_window_batch(table, spark.createDataFrame([window_row(0, 5 * batch)], ROW_SCHEMA), batch, "windows")
+    old = table.as_of(1)
+    assert old.count() == 1 and table.current().count() == 6
+    plan = old._jdf.queryExecution().executedPlan().toString()
+    assert "dynamicpruning" in plan and "commit_group" in plan
