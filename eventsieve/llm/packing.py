@@ -20,7 +20,7 @@ import base64
 import json
 import os
 from collections.abc import Iterator
-from functools import cache, partial
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -28,12 +28,13 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 from eventsieve.llm.corpus import text_bytes
 
 #: Split pattern of the byte-level BPE vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_TOKENS = 4_000_000
+BLOCK_TOKENS = 1_000_000
 
 
 @cache
@@ -52,6 +53,20 @@ def encoder(rank_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
+@cache
+def whole_encoder(rank_file: str) -> Tokenizer:
+    """The same vocabulary as its JSON file has it: slower, but for any text."""
+    return Tokenizer.from_file(os.path.splitext(rank_file)[0] + ".json")
+
+
+def token_ids(text: str, rank_file: str) -> list[int]:
+    """The ids of a text; the vocabulary's added tokens count where a text holds them."""
+    try:
+        return encoder(rank_file).encode(text, allowed_special="all")
+    except ValueError:  # the fast encoder gives up on runs of about a million spaces
+        return whole_encoder(rank_file).encode(text, add_special_tokens=False).ids
+
+
 def balance(lengths: np.ndarray, capacity: int, linear: float, quadratic: float) -> list[tuple[int, int, int, int]]:
     """Place pieces shorter than ``capacity``: (piece, start in it, length, sequence) in placing order."""
     count = -(-int(lengths.sum()) // capacity)
@@ -124,7 +139,6 @@ def pack_sequences(
     )
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = partial(encoder(rank_file).encode, allowed_special="all")
         first = TaskContext.get().partitionId() << 33
         keys: list = []
         ids: list[np.ndarray] = []
@@ -151,7 +165,7 @@ def pack_sequences(
 
         for batch in batches:
             for doc, text in zip(batch["id"].astype(object), batch["text"]):
-                tokens = encode(text.decode("utf-8", "replace"))
+                tokens = token_ids(text.decode("utf-8", "replace"), rank_file)
                 tokens.append(end_id)
                 keys.append(None if pd.isna(doc) else doc)
                 ids.append(np.array(tokens, dtype="<u4"))
