@@ -10,8 +10,8 @@
 3. The matches of a document pair are joined to runs, and those chained in the order
    of both documents; the best predecessor under a linear gap cost comes from a
    Fenwick tree.
-4. Chains are aligned on the words of both documents: gaps are aligned from both
-   sides and the ends extended. The longest parts of a chain that agree well enough
+4. Chains are aligned on the stretches of both documents around them: gaps are aligned
+   from both sides and the ends extended. The longest parts of a chain that agree well enough
    are its passages, so other text between two passages never hides them.
 """
 
@@ -34,7 +34,10 @@ GAP_COST = 0.1
 GIVE_UP = 12
 #: Bytes of text whose seeds are matched together, and words a task reads before it hands their seeds on.
 PART_BYTES = 16_000_000
-BLOCK_WORDS = 4_000_000
+BLOCK_WORDS = 2_000_000
+#: Words around a chain that its alignment may extend into. Words further on that agree have seeds, so they
+#: belong to another chain.
+MARGIN = 200
 
 
 def word_codes(text: bytes) -> np.ndarray:
@@ -305,18 +308,28 @@ def repeated_passages(
             runs = joined(at[a:b], first_at[a:b])
             # A single seed is a turn of phrase; passages have several.
             order = [c for c in chains(*runs) if len(c) > 1 or runs[2][c[0]] > SEED_WORDS]
-            if order:
+            for near in stretches(order, runs):
                 pair = rows["id"].iloc[a], rows["first_id"].iloc[a]
-                found.append((*pair, *[[v[c].tolist() for c in order] for v in runs]))
-        return pd.DataFrame(found, columns=["id", "first_id", "at", "first_at", "lengths"])
+                low, first_low = (max(min(int(v[c[0]]) for c in near) - MARGIN, 0) for v in runs[:2])
+                high, first_high = (max(int((v + runs[2])[c].max()) for c in near) + MARGIN for v in runs[:2])
+                placed = [[(v[c] - start).tolist() for c in near] for v, start in zip(runs, (low, first_low, 0))]
+                found.append((*pair, low, high, first_low, first_high, *placed))
+        return pd.DataFrame(found, columns=chain_columns)
+
+    def stretches(order: list[np.ndarray], runs: tuple[np.ndarray, ...]) -> list[list[np.ndarray]]:
+        """Chains whose surroundings overlap in the later document, best first, as one stretch each."""
+        lows = np.array([runs[0][c[0]] for c in order], dtype=np.int64) - MARGIN
+        highs = np.array([(runs[0] + runs[2])[c].max() for c in order], dtype=np.int64) + MARGIN
+        by_low = np.argsort(lows, kind="stable")
+        apart = np.r_[False, lows[by_low][1:] > np.maximum.accumulate(highs[by_low])[:-1]][: len(order)]
+        number = np.empty(len(order), dtype=np.int64)
+        number[by_low] = np.cumsum(apart)
+        return [[c for c, n in zip(order, number) if n == k] for k in range(int(apart.sum()) + 1 if order else 0)]
 
     runs_type = "array<array<int>>"
-    chained = stored(
-        matches.mapInPandas(
-            chain, f"id {kind}, first_id {kind}, at {runs_type}, first_at {runs_type}, lengths {runs_type}"
-        ),
-        "passage-chains",
-    )
+    chain_columns = ["id", "first_id", "low", "high", "first_low", "first_high", "at", "first_at", "lengths"]
+    chain_types = [kind, kind, "int", "int", "int", "int", runs_type, runs_type, runs_type]
+    chained = stored(matches.mapInPandas(chain, ", ".join(map(" ".join, zip(chain_columns, chain_types)))), "passage-chains")
 
     @F.pandas_udf(T.BinaryType())
     def short_codes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -324,19 +337,21 @@ def repeated_passages(
             yield batch.map(lambda text: word_codes(text).astype(np.uint16).tobytes())
 
     # Half of each word's code is enough to compare words that seeds already place side by side.
-    coded = texts.select(F.col("id").alias("key"), short_codes("text").alias("codes"))
-    both = (
-        chained.join(coded, F.col("id") == F.col("key"))
-        .select("id", "first_id", "at", "first_at", "lengths", "codes")
-        .join(coded.withColumnRenamed("codes", "first_codes"), F.col("first_id") == F.col("key"))
-        .select("id", "first_id", "at", "first_at", "lengths", "codes", "first_codes")
-    )
+    coded = stored(texts.select(F.col("id").alias("key"), short_codes("text").alias("codes")), "word-codes")
+
+    def with_words(rows: DataFrame, doc: str, low: str, high: str, name: str) -> DataFrame:
+        """Adds the codes of the words from ``low`` to ``high`` of a document; only these are shuffled on."""
+        joined = rows.join(coded, F.col(doc) == F.col("key"))
+        return joined.withColumn(name, F.expr(f"substring(codes, 2 * {low} + 1, 2 * ({high} - {low}))")).drop("key", "codes")
+
+    both = with_words(chained, "id", "low", "high", "words")
+    both = with_words(both, "first_id", "first_low", "first_high", "first_words")
 
     def align_chains(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = []
             for row in batch.itertuples(index=False):
-                a, b = np.frombuffer(row.codes, np.uint16), np.frombuffer(row.first_codes, np.uint16)
+                a, b = np.frombuffer(row.words, np.uint16), np.frombuffer(row.first_words, np.uint16)
                 spans: list[tuple[int, int]] = []
                 for here, there, length in zip(row.at, row.first_at, row.lengths):
                     if any(s <= here[0] and here[-1] + length[-1] <= e for s, e in spans):
@@ -348,7 +363,9 @@ def repeated_passages(
                         if end - start >= min_words:
                             spans.append((start, end))
                             agreement = float(same[low:high].sum() / max(end - start, first_end - first_start))
-                            found.append((row.id, start, end, row.first_id, first_start, first_end, agreement))
+                            place = start + row.low, end + row.low
+                            first_place = first_start + row.first_low, first_end + row.first_low
+                            found.append((row.id, *place, row.first_id, *first_place, agreement))
             yield pd.DataFrame(found, columns=["id", "start", "end", "first_id", "first_start", "first_end", "agreement"])
 
     passages = both.mapInPandas(

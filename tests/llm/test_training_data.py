@@ -255,3 +255,22 @@ def test_full_license_texts_and_short_wordings(spark):
     table = spark.createDataFrame([(k, filler + t) for k, t in enumerate(texts)], "doc_id long, text string")
     found = {(texts[r.doc_id], r.license) for r in licenses.scan(table, licenses.templates(spark)).collect()}
     assert found == set(expected.items())
+
+
+def test_packing_encodes_very_long_runs(spark):
+    text = "a" + " " * 1_000_001 + "b"
+    rank_file = packing.rank_file()
+    tokenizer = Tokenizer.from_file(os.path.join(os.path.dirname(rank_file), "byte_bpe_50k.json"))
+    pieces = packing.pack_sequences(spark.createDataFrame([(1, text)], "doc_id long, text string"), rank_file).orderBy("start").collect()
+    ids = np.frombuffer(b"".join(p.ids for p in pieces), "<u4").tolist()
+    assert ids == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+
+
+def test_passages_far_apart_in_long_documents(spark):
+    rng = random.Random(12)
+    shared = [sentence(rng, 60) for _ in range(3)]
+    first = sentence(rng, 4000) + shared[0] + sentence(rng, 3000) + shared[1] + sentence(rng, 2000) + shared[2]
+    second = shared[2] + sentence(rng, 5000) + shared[0] + sentence(rng, 700) + shared[1]
+    table = spark.createDataFrame([(1, " ".join(first)), (2, " ".join(second))], "doc_id long, text string")
+    found = {(r.start, r.end, r.first_start, r.first_end) for r in passages.repeated_passages(table).collect()}
+    assert found == {(0, 60, 9120, 9180), (5060, 5120, 4000, 4060), (5820, 5880, 7060, 7120)}
