@@ -274,3 +274,33 @@ def test_passages_far_apart_in_long_documents(spark):
     table = spark.createDataFrame([(1, " ".join(first)), (2, " ".join(second))], "doc_id long, text string")
     found = {(r.start, r.end, r.first_start, r.first_end) for r in passages.repeated_passages(table).collect()}
     assert found == {(0, 60, 9120, 9180), (5060, 5120, 4000, 4060), (5820, 5880, 7060, 7120)}
+
+
+def test_scores_equal_a_recursion_per_token(spark, monkeypatch):
+    monkeypatch.setattr(katz, "FREQUENT", 5)  # most pairs meet their weights in parts
+    monkeypatch.setattr(katz, "PART_TOKENS", 300)
+    rng = random.Random(13)
+    vocabulary = [f"w{k}" for k in range(40)]
+    texts = [" ".join(rng.choices(vocabulary, weights=range(1, 41), k=rng.randint(0, 25))) for _ in range(120)] + [None, "w3 unheard w4 unheard"]
+    table = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string").repartition(4)
+    model = katz.train(table.where("doc_id < 90").select(F.coalesce("text", F.lit("")).cast("binary").alias("text")), vocabulary=30)
+    pairs = {r.pair: r.n for r in model.pairs.collect()}
+    words = {bytes(r.word): r.n for r in model.words.collect()}
+
+    def alone(word):
+        code, n = model.codes.get(word, 0), words.get(word, 0)
+        if code:
+            return model.single[code]
+        return model.kept * n * np.append(model.word_factors, 1.0)[min(n, katz.LOW + 1)] / model.tokens if n else model.unseen
+
+    def after(context, word):
+        a, b = model.codes.get(context, 0), model.codes.get(word, 0)
+        n = pairs.get(a * 65536 + b)
+        if n is None:
+            return model.backoff[a] * alone(word)
+        inside = 1.0 if b else alone(word) / model.single[0]  # a rare word's share of its class
+        return model.share[a] * np.append(model.pair_factors, 1.0)[min(n, katz.LOW + 1)] * n * inside
+
+    for row in katz.score(table, model).collect():
+        tokens = [katz.END, *(texts[row.doc_id] or "").encode().split(), katz.END]
+        assert row.score == pytest.approx(sum(np.log10(after(a, b)) for a, b in zip(tokens, tokens[1:])))
