@@ -4,9 +4,12 @@
    a passage that agrees to 80%. A run is kept if its smallest word code is its first
    or last one. That depends on the run alone, so edits around it don't matter, and
    keeps about half of all runs.
+   Long seeds of ``LONG_WORDS`` words are added: one of every ``LONG_CHOICE`` runs of
+   that length in a row. Only documents that hold nearly a whole passage share them.
 2. Every seed is matched with its first occurrence (smallest id) in another
    document. A passage in thousands of documents thus gives as many matches as it
-   has copies, never all pairs.
+   has copies, never all pairs. Earlier documents that quote pieces of a passage
+   take its short seeds, but not its long ones, which lead to the first whole copy.
 3. The matches of a document pair are joined to runs, and those chained in the order
    of both documents; the best predecessor under a linear gap cost comes from a
    Fenwick tree.
@@ -29,6 +32,10 @@ from pyspark.sql import types as T
 from eventsieve.llm.corpus import split_words, stored, text_bytes
 
 SEED_WORDS = 4
+#: A passage of ``LONG_WORDS + LONG_CHOICE - 1`` equal words (50) always has a long seed.
+LONG_WORDS = 43
+LONG_CHOICE = 8
+LONG_BASE = 0x9E3779B97F4A7C15
 #: Cost of each word between two runs, and the most words in a row that an alignment may fail on at its ends.
 GAP_COST = 0.1
 GIVE_UP = 12
@@ -45,8 +52,34 @@ def word_codes(text: bytes) -> np.ndarray:
     return np.fromiter(map(zlib.crc32, words), dtype=np.uint32, count=len(words))
 
 
+def scrambled(hashes: np.ndarray) -> np.ndarray:
+    hashes = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+    return hashes ^ (hashes >> np.uint64(29))
+
+
+def long_seeds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and positions of the long seeds: the smallest hash of every ``LONG_CHOICE`` runs in a row."""
+    count = len(codes) - LONG_WORDS + 1
+    if count < LONG_CHOICE:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    # Sums of odd powers times codes: the difference of two sums, brought to the same power, depends on the run alone.
+    powers = np.full(len(codes), LONG_BASE, np.uint64).cumprod()
+    back = np.full(count, pow(LONG_BASE, -1, 1 << 64), np.uint64).cumprod()
+    sums = np.r_[np.uint64(0), (powers * scrambled(codes.astype(np.uint64) + np.uint64(1))).cumsum()]
+    runs = scrambled((sums[LONG_WORDS:] - sums[:count]) * back)
+    choices = np.lib.stride_tricks.sliding_window_view(runs, LONG_CHOICE)
+    at = np.unique(choices.argmin(axis=1) + np.arange(len(choices)))
+    return runs[at], at
+
+
 def seeds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and word positions of a text's seeds; none if it is shorter than one."""
+    """Hashes and word positions of a text's seeds; none if it is shorter than one. Hashes of long seeds are odd, others even."""
+    short, at = short_seeds(codes)
+    long, long_at = long_seeds(codes)
+    return np.r_[short & ~np.uint64(1), long | np.uint64(1)], np.r_[at, long_at]
+
+
+def short_seeds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     count = len(codes) - SEED_WORDS + 1
     if count < 1:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
@@ -58,10 +91,15 @@ def seeds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     runs = np.zeros(len(at), dtype=np.uint64)
     for k in range(SEED_WORDS):
         runs = runs * np.uint64(0x9E3779B97F4A7C15) + codes[at + k]
-    runs ^= runs >> np.uint64(31)
-    runs *= np.uint64(0xBF58476D1CE4E5B9)
-    runs ^= runs >> np.uint64(29)
-    return runs, at
+    return scrambled(runs), at
+
+
+def opened(here: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Matches with each long one (its place in the later document is written as ``-1 - place``) as short ones along it."""
+    long = here < 0
+    along = np.arange(0, LONG_WORDS - SEED_WORDS + 1, SEED_WORDS + GIVE_UP - 3)
+    whole, whole_there = (np.add.outer(v[long], along).ravel() for v in (-1 - here, there))
+    return np.r_[here[~long], whole], np.r_[there[~long], whole_there]
 
 
 def joined(here: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -277,7 +315,8 @@ def repeated_passages(
         first = np.repeat(starts, np.diff(np.r_[starts, len(seed)]))
         later = doc != doc[first]
         first = first[later]
-        return pd.DataFrame({"id": names[doc[later]], "first_id": names[doc[first]], "at": at[later], "first_at": at[first]})
+        place = np.where(seed[later] & np.uint64(1), -1 - at[later], at[later])
+        return pd.DataFrame({"id": names[doc[later]], "first_id": names[doc[first]], "at": place, "first_at": at[first]})
 
     dealt_seeds = texts.mapInPandas(
         find_seeds, f"part int, ids array<{kind}>, counts array<int>, seeds binary, places binary"
@@ -305,7 +344,7 @@ def repeated_passages(
         at, first_at = rows["at"].to_numpy(np.int64), rows["first_at"].to_numpy(np.int64)
         found = []
         for a, b in zip(bounds[:-1], bounds[1:]):
-            runs = joined(at[a:b], first_at[a:b])
+            runs = joined(*opened(at[a:b], first_at[a:b]))
             # A single seed is a turn of phrase; passages have several.
             order = [c for c in chains(*runs) if len(c) > 1 or runs[2][c[0]] > SEED_WORDS]
             for near in stretches(order, runs):

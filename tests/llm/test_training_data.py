@@ -123,6 +123,17 @@ def test_two_passages_with_other_text_between_are_both_found(spark, between):
     assert {(r.start, r.end, r.first_start, r.first_end) for r in found} == {(0, 60, 0, 60), (second, second + 60, second, second + 60)}
 
 
+def test_passages_are_found_although_earlier_documents_quote_parts_of_them(spark):
+    rng = random.Random(45)
+    rows = []
+    for k in range(0, 200, 4):
+        passage = sentence(rng, 60)
+        parts = [passage[:45], passage[15:], passage, passage]
+        rows += [(k + n, " ".join(sentence(rng, 20) + part + sentence(rng, 20))) for n, part in enumerate(parts)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.first_id, r.start, r.end, r.first_start) for r in found} == {(k + 3, k + 2, 20, 80, 20) for k in range(0, 200, 4)}
+
+
 @pytest.mark.parametrize("edited", [3, 6, 12])
 def test_passages_with_many_edits_are_found(spark, edited):
     rng = random.Random(edited)
