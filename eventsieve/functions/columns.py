@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,6 +33,11 @@ def json_map_text(col: Column) -> Column:
     return _fold_escapes(F.to_json(col))
 
 
+def ascii_lower(text: Column) -> Column:
+    """Text with A-Z in lower case and all other letters as they are."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def window_start_ms(event_ms: Column, size_ms: int = WINDOW_MS) -> Column:
     """Start of the epoch-aligned tumbling window holding ``event_ms``."""
     return event_ms - F.pmod(event_ms, F.lit(size_ms))

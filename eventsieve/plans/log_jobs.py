@@ -7,14 +7,17 @@ returns a DataFrame; the replay and landing jobs also write their outputs.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventsieve import session
-from eventsieve.operators import gates, log_reports, parsing, routing, watermark, windows
+from eventsieve.functions.payload import payload_user
+from eventsieve.operators import gates, log_reports, navigation, parsing, recovery, routing, watermark, windows
 from eventsieve.operators.defects import inject_defects as inject
 from eventsieve.sources import sinks
+from eventsieve.sources.erasure import ERASURE_COUNTS, erase_users
 from eventsieve.sources.tables import page_log
 from eventsieve.sources.window_versions import WindowVersions
 
@@ -62,6 +65,58 @@ def dlq_redrive(spark: SparkSession, base_dir: str, raw_dir: str | None = None)
     )
 
 
+def dlq_user_recovery(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Find the missing user of rejected records among the accepted events of their session, and route them again.
+
+    Recovered events land in the raw events table as a load of their own, the others are
+    parked as dead letters with their new reason. A rerun replaces both.
+    """
+    out_dir = _own_dir(spark, base_dir, "dlq-users")
+    sinks.replace_partition(recovery.users_recovered(_routed(spark, base_dir)), f"{out_dir}/records", "replay_id", 0)
+    again = spark.read.parquet(f"{out_dir}/records")
+    sinks.write_raw_events(routing.raw_event_rows(again), f"{out_dir}/raw_events", load="recovered-users", whole=True)
+    sinks.replace_partition(routing.dlq_records(again).select("partition", "offset", "value"), f"{out_dir}/parked", "replay_id", 0)
+    return again.select(
+        "partition",
+        "offset",
+        "candidates",
+        "user_json",
+        F.col("v.reason").alias("new_reason"),
+        F.col("v.passed").alias("recovered"),
+    )
+
+
+def user_erasure(spark: SparkSession, base_dir: str, users: Sequence[str] | None = None, out_dir: str | None = None) -> DataFrame:
+    """Store the log's events and dead letters, then remove all entries of ``users`` from both stores.
+
+    By default these are the heaviest users. Returns what was removed and kept per store
+    and day of arrival. Dead letters that are no JSON object name nobody: they are kept,
+    and counted as unreadable for a check by hand. The log is parsed once per store rather
+    than kept in a working copy, which would hold the erased entries.
+    """
+    routed = _routed(spark, base_dir)
+    if users is None:
+        users = [row["user_id"] for row in windows.top_users(routed).collect()]
+    out_dir = out_dir or session.run_dir(spark, "user-erasure")
+    events_dir, letters_dir = f"{out_dir}/raw_events", f"{out_dir}/dead_letters"
+    sinks.write_raw_events(routing.raw_event_rows(routed), events_dir)
+    sinks.write_daily_dead_letters(routed, letters_dir)
+    return erase_stored_users(spark, events_dir, letters_dir, users)
+
+
+def erase_stored_users(spark: SparkSession, events_dir: str, letters_dir: str, users: Sequence[str]) -> DataFrame:
+    """Remove all entries of ``users`` from a raw events table and from daily dead letters; counts per store and day."""
+    events = sinks.read_raw_events(spark, events_dir)
+    by_event = erase_users(events, events_dir, ["load", "ingested_day", "event_type"], F.col("user_id"), users)
+    letters = sinks.read_daily_dead_letters(spark, letters_dir)
+    owner = payload_user(F.from_json("value", "event string").event)
+    by_letter = erase_users(letters, letters_dir, ["log_date"], owner.user, users, ~owner.readable)
+    stores = by_event.select(F.lit("raw_events").alias("store"), F.col("ingested_day").alias("log_date"), *ERASURE_COUNTS).union(
+        by_letter.select(F.lit("dead_letters"), "log_date", *ERASURE_COUNTS)
+    )
+    return stores.groupBy("store", "log_date").agg(*[F.sum(name).alias(name) for name in ERASURE_COUNTS])
+
+
 def serialize_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted events written back as compact JSON in declared field order."""
     return routing.clean_events(_routed(spark, base_dir))
@@ -190,6 +245,11 @@ def session_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return windows.session_summary(_routed(spark, base_dir))
 
 
+def page_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often each page view is followed by which next page of the same session."""
+    return navigation.page_transitions(_routed(spark, base_dir))
+
+
 def approx_unique_users(spark: SparkSession, base_dir: str) -> DataFrame:
     return windows.approx_window_users(_routed(spark, base_dir))
 

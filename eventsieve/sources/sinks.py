@@ -7,12 +7,12 @@ its own files and leaves every other unit untouched.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventsieve.functions.columns import iso_utc
 from eventsieve.operators.parsing import serialized_event
-from eventsieve.operators.routing import dead_letter
+from eventsieve.operators.routing import dead_letter, rejected
 
 
 def overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
@@ -98,6 +98,19 @@ RAW_EVENT_COLUMNS = [
 OPTIONAL_COLUMNS = {"user_id", "duration_ms", "extra"}
 
 
+def with_required_columns(rows: DataFrame) -> DataFrame:
+    """Raw events whose required columns are declared without nulls; a row that lacks one ends the write."""
+    columns = []
+    for field in rows.schema:
+        column = F.col(field.name)
+        if field.name in RAW_EVENT_COLUMNS and field.name not in OPTIONAL_COLUMNS:
+            missing = F.raise_error(F.lit(f"raw event without {field.name}")).cast(field.dataType)
+            # The last branch is never reached; it tells Spark that the column has no nulls.
+            column = F.coalesce(column, missing, F.lit(0 if field.name == "timestamp_ms" else "1970-01-01").cast(field.dataType))
+        columns.append(column.alias(field.name))
+    return rows.select(*columns)
+
+
 def write_raw_events(rows: DataFrame, out_dir: str, load: str = "log", whole: bool = False) -> DataFrame:
     """Write typed accepted events to the raw table, partitioned by ingestion day and type.
 
@@ -107,19 +120,33 @@ def write_raw_events(rows: DataFrame, out_dir: str, load: str = "log", whole: bo
     are all the load has, and replace all it had. A row without a required value ends
     the write.
     """
-    columns = []
-    for field in rows.select(*RAW_EVENT_COLUMNS).schema:
-        column = F.col(field.name)
-        if field.name not in OPTIONAL_COLUMNS:
-            missing = F.raise_error(F.lit(f"raw event without {field.name}")).cast(field.dataType)
-            # The last branch is never reached; it tells Spark that the column has no nulls.
-            column = F.coalesce(column, missing, F.lit(0 if field.name == "timestamp_ms" else "1970-01-01").cast(field.dataType))
-        columns.append(column.alias(field.name))
     (
-        rows.select(*columns)
+        with_required_columns(rows.select(*RAW_EVENT_COLUMNS))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static" if whole else "dynamic")
         .partitionBy("ingested_day", "event_type")
         .parquet(f"{out_dir}/load={load}")
     )
     return rows.sparkSession.read.schema(rows.select(*RAW_EVENT_COLUMNS).schema).parquet(out_dir).select(*RAW_EVENT_COLUMNS)
+
+
+def read_raw_events(spark: SparkSession, path: str) -> DataFrame:
+    """The raw events that ``write_raw_events`` keeps at ``path``, with their ``load``."""
+    columns = {"timestamp_ms": "long", "duration_ms": "int", "extra": "map<string,string>", "ingested_at": "timestamp_ntz", "ingested_day": "date"}
+    schema = ", ".join(f"{name} {columns.get(name, 'string')}" for name in [*RAW_EVENT_COLUMNS, "load"])
+    return spark.read.schema(schema).parquet(path)
+
+
+def write_daily_dead_letters(routed: DataFrame, path: str) -> None:
+    """Write the dead letters of rejected records, partitioned by the day they arrived; a rerun replaces whole days."""
+    letters = rejected(routed).select(
+        F.to_date("log_time").alias("log_date"),
+        "partition",
+        "offset",
+        dead_letter(F.col("text"), F.col("v.reason"), iso_utc(F.current_timestamp())).alias("value"),
+    )
+    overwrite_partitions(letters, path, "log_date")
+
+
+def read_daily_dead_letters(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema("partition int, offset long, value string, log_date date").parquet(path)
