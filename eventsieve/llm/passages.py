@@ -94,25 +94,23 @@ def short_seeds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return scrambled(runs), at
 
 
-def opened(here: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Matches with each long one (its place in the later document is written as ``-1 - place``) as short ones along it."""
-    long = here < 0
-    along = np.arange(0, LONG_WORDS - SEED_WORDS + 1, SEED_WORDS + GIVE_UP - 3)
-    whole, whole_there = (np.add.outer(v[long], along).ravel() for v in (-1 - here, there))
-    return np.r_[here[~long], whole], np.r_[there[~long], whole_there]
+def joined(pair: np.ndarray, here: np.ndarray, there: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Runs of matches of one document pair that are equally far apart in both documents.
 
-
-def joined(here: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of matches that are equally far apart in both documents: their starts in both and their lengths in words."""
+    Returns the pairs and the runs' starts in both documents and lengths in words, in this order.
+    """
     shift = here - there
-    order = np.lexsort((here, shift))
-    here, there, shift = here[order], there[order], shift[order]
-    new = np.r_[True, (np.diff(shift) != 0) | (np.diff(here) > SEED_WORDS + GIVE_UP)]
-    first = np.flatnonzero(new)
-    last = np.r_[first[1:], len(here)] - 1
-    order = np.lexsort((there[first], here[first]))
-    first, last = first[order], last[order]
-    return here[first], there[first], here[last] - here[first] + SEED_WORDS
+    order = np.lexsort((here, shift, pair))
+    pair, here, there, shift, length = (v[order] for v in (pair, here, there, shift, length))
+    apart = np.r_[False, (np.diff(pair) != 0) | (np.diff(shift) != 0)]
+    # One line on which the places of different pairs and shifts are too far apart to be joined.
+    place = here + apart.cumsum() * int((here + length).max() + GIVE_UP + 1)
+    ends = np.maximum.accumulate(place + length)
+    first = np.flatnonzero(np.r_[True, place[1:] > ends[:-1] + GIVE_UP])
+    length = ends[np.r_[first[1:], len(place)] - 1] - place[first]
+    order = np.lexsort((there[first], here[first], pair[first]))
+    first = first[order]
+    return pair[first], here[first], there[first], length[order]
 
 
 def chains(here: np.ndarray, there: np.ndarray, length: np.ndarray) -> list[np.ndarray]:
@@ -341,11 +339,20 @@ def repeated_passages(
             yield chain_pairs(held, np.array([0, len(held)]))
 
     def chain_pairs(rows: pd.DataFrame, bounds: np.ndarray) -> pd.DataFrame:
-        at, first_at = rows["at"].to_numpy(np.int64), rows["first_at"].to_numpy(np.int64)
+        end = int(bounds[-1])
+        if not end:
+            return pd.DataFrame([], columns=chain_columns)
+        at, first_at = rows["at"].to_numpy(np.int64)[:end], rows["first_at"].to_numpy(np.int64)[:end]
+        # The place of a long match is written as -1 - place.
+        here, length = np.where(at < 0, -1 - at, at), np.where(at < 0, LONG_WORDS, SEED_WORDS)
+        number = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        pairs, *all_runs = joined(number, here, first_at, length)
+        starts = np.searchsorted(pairs, np.arange(len(bounds)))
+        # A single seed is a turn of phrase; passages have several.
+        several = (np.diff(starts) > 1) | (all_runs[2][starts[:-1]] > SEED_WORDS)
         found = []
-        for a, b in zip(bounds[:-1], bounds[1:]):
-            runs = joined(*opened(at[a:b], first_at[a:b]))
-            # A single seed is a turn of phrase; passages have several.
+        for k in np.flatnonzero(several).tolist():
+            a, runs = bounds[k], tuple(v[starts[k] : starts[k + 1]] for v in all_runs)
             order = [c for c in chains(*runs) if len(c) > 1 or runs[2][c[0]] > SEED_WORDS]
             for near in stretches(order, runs):
                 pair = rows["id"].iloc[a], rows["first_id"].iloc[a]
