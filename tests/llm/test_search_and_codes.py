@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from eventsieve.llm import cover_tree, jobs, lexical, token_counts
+from eventsieve.llm import cover_tree, jobs, lexical, multiprobe, token_counts, vectors
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
@@ -138,3 +139,38 @@ def test_jobs_return_what_they_promise(spark, odd):
     assert coded["code"].tolist() == [bytes(c.astype(np.uint8)).hex() for c in near] and coded["error"].tolist() == error.tolist()
     sums = coded.groupby("label", dropna=False)["error"].transform("sum")
     assert (sums == coded["label_error"]).all() and coded["codebooks_sha256"].nunique() == 1
+
+
+@pytest.mark.parametrize("copies", [False, True])
+def test_many_queries_at_one_block_need_little_memory(copies):
+    rng = np.random.default_rng(3)
+    held = np.repeat(rng.normal(size=(1, 8)), 4000, axis=0) if copies else rng.normal(size=(4000, 8))
+    asked = rng.normal(size=(5000, 8))
+    tracemalloc.start()
+    query, found, score = vectors.best(np.arange(5000) + 10_000, asked, np.arange(4000), held, 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150_000_000
+    assert len(query) == 15_000 and (np.diff(query) >= 0).all()
+    for k in (0, 4999):
+        products = (asked[k] * held).sum(axis=1)
+        expected = np.lexsort((np.arange(4000), -products))[:3]
+        assert found[3 * k : 3 * k + 3].tolist() == expected.tolist() and score[3 * k] == products[expected[0]]
+
+
+def test_neighbours_found_over_many_small_batches(spark, monkeypatch):
+    """Rows and visitors of a bucket come in any number of batches, and found ones are merged on the way."""
+    rng = np.random.default_rng(4)
+    table = np.round(rng.normal(size=(300, 6)), 2)
+    rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(table)], "vec_id long, embedding array<double>")
+    expected = {tuple(r) for r in multiprobe.search(rows, rows.where("vec_id % 5 = 0"), k=4).select("query_id", "rank", "id").collect()}
+    monkeypatch.setattr(multiprobe, "PROBE_ROWS", 7)
+    monkeypatch.setattr(multiprobe, "FOUND_ROWS", 50)
+    monkeypatch.setattr(multiprobe, "BLOCK_ROWS", 40)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "9")
+    try:
+        found = multiprobe.search(rows, rows.where("vec_id % 5 = 0"), k=4).select("query_id", "rank", "id").collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert len(expected) == 240 and {tuple(r) for r in found} == expected
