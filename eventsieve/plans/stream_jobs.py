@@ -16,15 +16,15 @@ from eventsieve import session
 from eventsieve.functions.payload import decode_payload
 from eventsieve.settings import MAIN_TOPIC
 from eventsieve.sources.sinks import RAW_EVENT_COLUMNS
-from eventsieve.sources.tables import page_log
+from eventsieve.sources.tables import page_log, table_path
 from eventsieve.streaming import pipeline
 
-PAGE_LOG_FILE = "page_log.parquet"
-
 
 def _source(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored log as a stream, be it one file or a folder of files."""
     session.prepare(spark)
-    return pipeline.log_stream(spark, base_dir, PAGE_LOG_FILE)
+    # A plain path has to be a folder; a pattern finds both.
+    return pipeline.log_stream(spark, table_path(base_dir, "{page_log}"))
 
 
 def _outputs(spark: SparkSession, name: str) -> pipeline.StreamOutputs:
@@ -99,7 +99,7 @@ def dlq_stream_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dead letters written by the stream, one per rejected record."""
     out = _outputs(spark, "stream-dead-letters")
     pipeline.start_dead_letters(_source(spark, base_dir), out).awaitTermination()
-    return spark.read.parquet(out.dead_letters).select("partition", "offset", "value")
+    return spark.read.schema("partition int, offset long, value string").parquet(out.dead_letters)
 
 
 def streaming_raw_landing(spark: SparkSession, base_dir: str) -> DataFrame:

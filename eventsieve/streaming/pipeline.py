@@ -46,13 +46,10 @@ END_OF_INPUT_BATCH = 1 << 40
 def log_stream(
     spark: SparkSession,
     folder: str,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """The input log as a stream of files landing in ``folder`` (Kafka's column names)."""
+    """The input log as a stream of files landing in ``folder`` (Kafka's column names); a pattern may name a single file."""
     reader = spark.readStream.schema(PAGE_LOG_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventsieve.plans import log_jobs, stream_jobs
+from eventsieve.sources.tables import PAGE_LOG_SCHEMA
 
 KEY = ["window_start", "event_type", "country_code"]
 
@@ -47,3 +49,26 @@ def test_stream_gate_totals_and_raw_landing(spark, data_root):
     assert sum(r.records for r in totals) == log_rows
     landed = stream_jobs.streaming_raw_landing(spark, base).count()
     assert landed == log_jobs.quality_route(spark, base).where("passed").count()
+
+
+@pytest.fixture(scope="module")
+def log_in_parts(spark, data_root, tmp_path_factory) -> str:
+    """A base folder whose log is a folder of several files."""
+    base = str(tmp_path_factory.mktemp("parts"))
+    spark.read.parquet(str(data_root / "sf0.001/page_log.parquet")).repartition(3).write.parquet(f"{base}/page_log.parquet")
+    return base
+
+
+@pytest.fixture(scope="module")
+def empty_log(spark, tmp_path_factory) -> str:
+    base = str(tmp_path_factory.mktemp("empty"))
+    spark.createDataFrame([], PAGE_LOG_SCHEMA).write.parquet(f"{base}/page_log.parquet")
+    return base
+
+
+def test_dead_letters_of_a_log_in_parts(spark, log_in_parts, empty_log):
+    rejected = log_jobs.dlq_records(spark, log_in_parts).select("partition", "offset")
+    letters = stream_jobs.dlq_stream_sink(spark, log_in_parts).select("partition", "offset")
+    assert letters.count() > 0 and letters.exceptAll(rejected).count() == rejected.exceptAll(letters).count() == 0
+    assert stream_jobs.dlq_stream_sink(spark, empty_log).count() == 0
+    assert stream_jobs.read_log_stream(spark, log_in_parts).count() == spark.read.parquet(f"{log_in_parts}/page_log.parquet").count()
