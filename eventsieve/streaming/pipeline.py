@@ -289,7 +289,7 @@ def start_gate_totals(log: DataFrame, out: StreamOutputs, available_now: bool =
 
 def read_gate_totals(spark: SparkSession, out: StreamOutputs) -> DataFrame:
     """The totals of the latest completed trigger."""
-    stored = spark.read.parquet(out.gate_totals)
+    stored = spark.read.schema("gate_result string, reason_group string, records long, batch_id long").parquet(out.gate_totals)
     last = stored.agg(F.max("batch_id").alias("batch_id"))
     return stored.join(last, "batch_id", "left_semi").select("gate_result", "reason_group", "records")
 

@@ -72,3 +72,9 @@ def test_dead_letters_of_a_log_in_parts(spark, log_in_parts, empty_log):
     assert letters.count() > 0 and letters.exceptAll(rejected).count() == rejected.exceptAll(letters).count() == 0
     assert stream_jobs.dlq_stream_sink(spark, empty_log).count() == 0
     assert stream_jobs.read_log_stream(spark, log_in_parts).count() == spark.read.parquet(f"{log_in_parts}/page_log.parquet").count()
+
+
+def test_gate_totals_of_a_log_in_parts(spark, log_in_parts, empty_log):
+    totals = stream_jobs.streaming_gate_totals(spark, log_in_parts).collect()
+    assert sum(r.records for r in totals) == spark.read.parquet(f"{log_in_parts}/page_log.parquet").count()
+    assert stream_jobs.streaming_gate_totals(spark, empty_log).count() == 0
