@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from eventsieve import session
 from eventsieve.functions.payload import decode_payload
 from eventsieve.settings import MAIN_TOPIC
-from eventsieve.sources.sinks import RAW_EVENT_COLUMNS
+from eventsieve.sources.sinks import RAW_EVENT_COLUMNS, read_raw_events
 from eventsieve.sources.tables import page_log, table_path
 from eventsieve.streaming import pipeline
 
@@ -106,7 +106,7 @@ def streaming_raw_landing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted events landed by the stream in the raw events table."""
     out = _outputs(spark, "stream-raw-events")
     pipeline.start_raw_landing(_source(spark, base_dir), out).awaitTermination()
-    return spark.read.parquet(out.raw_events).select(*RAW_EVENT_COLUMNS)
+    return read_raw_events(spark, out.raw_events).select(*RAW_EVENT_COLUMNS)
 
 
 def streaming_gate_totals(spark: SparkSession, base_dir: str) -> DataFrame:

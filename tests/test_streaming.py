@@ -78,3 +78,11 @@ def test_gate_totals_of_a_log_in_parts(spark, log_in_parts, empty_log):
     totals = stream_jobs.streaming_gate_totals(spark, log_in_parts).collect()
     assert sum(r.records for r in totals) == spark.read.parquet(f"{log_in_parts}/page_log.parquet").count()
     assert stream_jobs.streaming_gate_totals(spark, empty_log).count() == 0
+
+
+def test_raw_landing_of_a_log_in_parts(spark, log_in_parts, empty_log):
+    landed = stream_jobs.streaming_raw_landing(spark, log_in_parts)
+    accepted = log_jobs.serialize_events(spark, log_in_parts)
+    assert landed.count() == accepted.count() > 0
+    assert landed.where("event_type is null or ingested_day is null").count() == 0
+    assert stream_jobs.streaming_raw_landing(spark, empty_log).count() == 0
