@@ -106,3 +106,18 @@ def test_a_day_with_only_erased_entries_is_emptied(spark, tmp_path):
     counts = log_jobs.user_erasure(spark, str(tmp_path), ["a"], f"{tmp_path}/stores").collect()
     assert sorted((r.removed, r.kept) for r in counts) == [(0, 1), (1, 0), (1, 0)]
     assert [r.user_id for r in spark.read.parquet(f"{tmp_path}/stores/raw_events").collect()] == ["b"]
+
+
+def test_erasure_parses_every_record_once(spark, data_root, monkeypatch):
+    parsed = spark.sparkContext.accumulator(0)
+
+    def note(text):
+        parsed.add(1)
+        return text
+
+    noted = F.udf(note, "string").asNondeterministic()
+    routed_log = log_jobs._routed
+    monkeypatch.setattr(log_jobs, "_routed", lambda *log: routed_log(*log).withColumn("text", noted("text")))
+    base = str(data_root / "sf0.001")
+    counts = log_jobs.user_erasure(spark, base).agg(F.sum("removed"), F.sum("kept")).first()
+    assert counts[0] > 0 and sum(counts) == spark.read.parquet(f"{base}/page_log.parquet").count() == parsed.value
