@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -168,15 +169,20 @@ def test_katz_is_normalised_and_scores_text(spark):
     texts = [" ".join(rng.choices(vocabulary, weights=range(1, 31), k=20)) for _ in range(60)]
     table = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string")
     model = katz.train(table.select(F.col("text").cast("binary").alias("text")), vocabulary=20)
-    pairs = {r.pair: r.n for r in model.pairs.collect()}
+    pairs = {(r.context, r.word): r.n for r in model.pair_counts().collect()}
+    counts = {bytes(r.word): r.n for r in model.words.collect()}
+    alone = {
+        int(katz.encode(word, model.codes)[0]): model.kept * n * np.append(model.word_factors, 1.0)[min(n, katz.LOW + 1)] / model.tokens
+        for word, n in counts.items()
+    }
+    assert len(alone) == len(counts) == 31 and sum(pairs.values()) == model.tokens
     for context in range(1, len(model.counts)):
-        p = model.backoff[context] * model.single
-        for pair, n in pairs.items():
-            if pair >> 16 == context:
+        p = {word: model.backoff[context] * single for word, single in alone.items()}
+        for (before, word), n in pairs.items():
+            if before == context:
                 factor = model.pair_factors[n] if n <= katz.LOW else 1.0
-                p[pair & 65535] = model.share[context] * factor * n
-        assert p.sum() == pytest.approx(1)
-    counts = {bytes(r.word): r.n for r in model.words.collect()}
+                p[word] = model.share[context] * factor * n
+        assert sum(p.values()) + model.backoff[context] * model.unseen == pytest.approx(1)
     new = spark.createDataFrame([(1, "W3 w4 unheard"), (2, None)], "doc_id long, text string")
     rows = {r.doc_id: r for r in katz.score(new, model).collect()}
     base = sum(np.log10((counts.get(w, 0) + 1) / (model.tokens + model.distinct + 1)) for w in (b"w3", b"w4", b"unheard", b"\n"))
@@ -290,28 +296,48 @@ def test_passages_far_apart_in_long_documents(spark):
 def test_scores_equal_a_recursion_per_token(spark, monkeypatch):
     monkeypatch.setattr(katz, "FREQUENT", 5)  # most pairs meet their weights in parts
     monkeypatch.setattr(katz, "PART_TOKENS", 300)
+    monkeypatch.setattr(katz, "BLOCK_TOKENS", 200)
     rng = random.Random(13)
     vocabulary = [f"w{k}" for k in range(40)]
     texts = [" ".join(rng.choices(vocabulary, weights=range(1, 41), k=rng.randint(0, 25))) for _ in range(120)] + [None, "w3 unheard w4 unheard"]
     table = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string").repartition(4)
     model = katz.train(table.where("doc_id < 90").select(F.coalesce("text", F.lit("")).cast("binary").alias("text")), vocabulary=30)
-    pairs = {r.pair: r.n for r in model.pairs.collect()}
     words = {bytes(r.word): r.n for r in model.words.collect()}
+    pairs = Counter()
+    for text in texts[:90]:
+        tokens = [katz.END, *(text or "").encode().split(), katz.END]
+        pairs.update(zip(tokens, tokens[1:]))
+    followers = {context: {b: n for (a, b), n in pairs.items() if a == context} for context in words}
 
     def alone(word):
-        code, n = model.codes.get(word, 0), words.get(word, 0)
-        if code:
-            return model.single[code]
+        n = words.get(word, 0)
         return model.kept * n * np.append(model.word_factors, 1.0)[min(n, katz.LOW + 1)] / model.tokens if n else model.unseen
 
     def after(context, word):
-        a, b = model.codes.get(context, 0), model.codes.get(word, 0)
-        n = pairs.get(a * 65536 + b)
-        if n is None:
-            return model.backoff[a] * alone(word)
-        inside = 1.0 if b else alone(word) / model.single[0]  # a rare word's share of its class
-        return model.share[a] * np.append(model.pair_factors, 1.0)[min(n, katz.LOW + 1)] * n * inside
+        seen = followers.get(context)
+        if not seen:
+            return alone(word)
+        kept = {b: n * np.append(model.pair_factors, 1.0)[min(n, katz.LOW + 1)] for b, n in seen.items()}
+        total = sum(seen.values())
+        scale = 1.0 if sum(kept.values()) < total * (1 - 1e-9) else total / (total + 1)
+        if word in seen:
+            return scale * kept[word] / total
+        return (1 - scale * sum(kept.values()) / total) / (1 - sum(map(alone, seen))) * alone(word)
 
     for row in katz.score(table, model).collect():
         tokens = [katz.END, *(texts[row.doc_id] or "").encode().split(), katz.END]
         assert row.score == pytest.approx(sum(np.log10(after(a, b)) for a, b in zip(tokens, tokens[1:])))
+        assert (row.n_tokens, row.n_known) == (len(tokens) - 1, sum(t in words for t in tokens[1:]))
+        assert row.base_score == pytest.approx(sum(np.log10((words.get(t, 0) + 1) / (model.tokens + model.distinct + 1)) for t in tokens[1:]))
+
+
+def test_pairs_of_rare_words_count_like_all_others(spark):
+    rng = random.Random(14)
+    pairs = [" ".join(pair) for pair in zip(sentence(rng, 50), sentence(rng, 50))]
+    texts = [f"{rng.choice(pairs)} and {rng.choice(pairs)}" for _ in range(300)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    few, all_words = (
+        {r.doc_id: r.score for r in katz.score(table, katz.train(table.select(F.col("text").cast("binary").alias("text")), vocabulary=n)).collect()}
+        for n in (3, 1000)
+    )
+    assert few == pytest.approx(all_words)
